@@ -69,20 +69,29 @@ def exact_label(value: Column, vocabulary: Sequence[tuple[str, str]]) -> Column:
 
 
 def best_match(value: Column, vocabulary: Sequence[tuple[str, str]], lower: bool) -> Column:
-    """Struct(score, label) of the best-scoring spelling, earliest on ties.
+    """Struct(score, rank, label) of the best-scoring spelling, earliest on ties.
 
-    ``value`` should be a plain column reference: it is compared with every
-    spelling, so an expensive expression should be computed in an earlier step.
+    The vocabulary is a literal array scored with one ``transform``, so the
+    score expression appears once however long the vocabulary is; ``array_max``
+    then orders by score and, on ties, by the higher negated rank.
     """
-    candidates = []
-    for rank, (spelling, label) in enumerate(vocabulary):
-        target = spelling.lower() if lower else spelling
-        score = similarity_score(value, F.lit(target))
-        candidates.append(
-            F.struct(score.alias("score"), F.lit(-rank).alias("rank"), F.lit(label).alias("label"))
-        )
-    best = F.greatest(*candidates)
-    return F.struct(best["score"].alias("score"), best["label"].alias("label"))
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(spelling.lower() if lower else spelling).alias("spelling"),
+                F.lit(-rank).alias("rank"),
+                F.lit(label).alias("label"),
+            )
+            for rank, (spelling, label) in enumerate(vocabulary)
+        ]
+    )
+    scored = F.transform(
+        entries,
+        lambda e: F.struct(
+            similarity_score(value, e["spelling"]).alias("score"), e["rank"].alias("rank"), e["label"].alias("label")
+        ),
+    )
+    return F.array_max(scored)
 
 
 def vocabulary_label(

@@ -32,14 +32,11 @@ OCEANS = ("Pacific Ocean", "Atlantic Ocean", "Indian Ocean", "Arctic Ocean", "So
 def clean_whitespace(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Trim and collapse whitespace runs in every string column (or the listed ones)."""
 
-    def build(c: Columns):
-        chosen = set(columns) if columns is not None else set(c.string_names())
-        return [
-            (n, squash_whitespace(col) if n in chosen and c.is_string(n) else col)
-            for n, col in c.passthrough()
-        ]
+    def upd(c: Columns):
+        chosen = list(columns) if columns is not None else c.string_names()
+        return {n: squash_whitespace(c[n]) for n in chosen if n in c and c.is_string(n)}
 
-    return rebuild(df, build)
+    return with_exact(df, upd)
 
 
 def add_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
@@ -94,14 +91,7 @@ def replace_values(
 def normalize_nulls(df: DataFrame, words: Iterable[str] = OUTPUT_NULL_WORDS) -> DataFrame:
     """In every string column, null and the null-like words become ''."""
     words = list(words)
-
-    def build(c: Columns):
-        return [
-            (n, fill_and_replace(col, words, "") if c.is_string(n) else col)
-            for n, col in c.passthrough()
-        ]
-
-    return rebuild(df, build)
+    return with_exact(df, lambda c: {n: fill_and_replace(c[n], words, "") for n in c.string_names()})
 
 
 def move_entities(df: DataFrame, source: str, target: str, entities: Iterable[str]) -> DataFrame:

@@ -23,8 +23,7 @@ def drop_empty_rows(df: DataFrame, column: str) -> DataFrame:
         log.warning("drop_empty_rows: column %r absent, step skipped", column)
         return df
     cols, c = _col(df, column)
-    kept = cols.frame.where(c.cast("string") != F.lit(""))
-    return kept.toDF(*cols.names)
+    return cols.restore(cols.frame.where(c.cast("string") != F.lit("")))
 
 
 def _match_filter(df: DataFrame, column: str, pattern: str, keep: bool) -> DataFrame:
@@ -34,7 +33,7 @@ def _match_filter(df: DataFrame, column: str, pattern: str, keep: bool) -> DataF
     cols, c = _col(df, column)
     hit = c.cast("string").rlike(pattern)
     cond = hit if keep else ~F.coalesce(hit, F.lit(False))
-    return cols.frame.where(cond).toDF(*cols.names)
+    return cols.restore(cols.frame.where(cond))
 
 
 def select_matched_string(df: DataFrame, column: str, pattern: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Exact, case-sensitive column access.
 
 Spark resolves names case-insensitively by default, so ``Identifier`` and
-``identifier`` in one table are ambiguous to ``F.col``. Operators therefore
-resolve names in Python against ``df.columns`` and address columns by position:
-``rebuild`` gives every column a unique temporary name, hands the operator a
-mapping from exact names to columns, and renames the result in one projection.
-The caller's ``spark.sql.caseSensitive`` is left alone.
+``identifier`` in one table are ambiguous to ``F.col``. Operators resolve
+names in Python against ``df.columns``. When no two names collide ignoring
+case (the usual table) columns are addressed directly and updates go through
+one ``withColumns`` call. When names do collide, every column first gets a
+unique temporary name and the result is renamed back in one projection. The
+caller's ``spark.sql.caseSensitive`` is left alone.
 """
 
 from __future__ import annotations
@@ -19,14 +20,30 @@ from pyspark.sql.types import StringType
 Output = list[tuple[str, Column]]
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier Spark parses literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def needs_exact_names(names: Iterable[str]) -> bool:
+    """True when two names are equal ignoring case."""
+    names = list(names)
+    return len({n.lower() for n in names}) != len(names)
+
+
 class Columns:
-    """Exact-name view of a DataFrame's columns under temporary names."""
+    """Exact-name view of a DataFrame's columns."""
 
     def __init__(self, df: DataFrame):
         self.names = list(df.columns)
-        self.temp = [f"__c{i}" for i in range(len(self.names))]
-        self.frame = df.toDF(*self.temp)
         self.types = [f.dataType for f in df.schema.fields]
+        self.exact = needs_exact_names(self.names)
+        if self.exact:
+            self.temp = [f"__c{i}" for i in range(len(self.names))]
+            self.frame = df.toDF(*self.temp)
+        else:
+            self.temp = list(self.names)
+            self.frame = df
         self._index = {}
         for i, n in enumerate(self.names):
             self._index.setdefault(n, i)
@@ -35,17 +52,21 @@ class Columns:
         return name in self._index
 
     def __getitem__(self, name: str) -> Column:
-        return F.col(self.temp[self._index[name]])
+        return F.col(quoted(self.temp[self._index[name]]))
 
     def is_string(self, name: str) -> bool:
         return isinstance(self.types[self._index[name]], StringType)
 
     def passthrough(self) -> Output:
-        return [(n, F.col(t)) for n, t in zip(self.names, self.temp)]
+        return [(n, F.col(quoted(t))) for n, t in zip(self.names, self.temp)]
 
     def string_names(self) -> list[str]:
         return [n for n, t in zip(self.names, self.types) if isinstance(t, StringType)]
 
+    def restore(self, df: DataFrame) -> DataFrame:
+        """Give a row-filtered ``frame`` its original names back."""
+        return df.toDF(*self.names) if self.exact else df
+
 
 def rebuild(df: DataFrame, build: Callable[[Columns], Output]) -> DataFrame:
     """Project ``df`` to the (name, column) pairs that ``build`` returns."""
@@ -66,14 +87,16 @@ def replace_or_append(out: Output, name: str, value: Column) -> Output:
 
 def with_exact(df: DataFrame, updates: Callable[[Columns], dict[str, Column]]) -> DataFrame:
     """Replace or append columns by exact name, keeping the others in order."""
-
-    def build(cols: Columns) -> Output:
-        out = cols.passthrough()
-        for name, value in updates(cols).items():
-            replace_or_append(out, name, value)
-        return out
-
-    return rebuild(df, build)
+    cols = Columns(df)
+    changes = updates(cols)
+    if not changes:
+        return df
+    if not cols.exact and not needs_exact_names(list(cols.names) + [n for n in changes if n not in cols]):
+        return cols.frame.withColumns(changes)
+    out = cols.passthrough()
+    for name, value in changes.items():
+        replace_or_append(out, name, value)
+    return cols.frame.select(*[c.alias(n) for n, c in out])
 
 
 def require(df_or_cols: DataFrame | Columns, names: Iterable[str], error=KeyError, what: str = "") -> None:

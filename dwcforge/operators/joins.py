@@ -110,4 +110,4 @@ def extension_semi_join(media: DataFrame, core: DataFrame, key: str = "occurrenc
         raise KeyError(f"extension_semi_join: {key!r} missing")
     keys = C.frame.select(C[key].alias("__key"))
     kept = M.frame.join(keys, M[key] == F.col("__key"), "left_semi")
-    return kept.toDF(*M.names)
+    return M.restore(kept)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frame import Columns, require
+from .frame import Columns, quoted, require
 
 # Rows per forward-fill bucket, in units of the order column.
 DEFAULT_FILL_BUCKET = 1 << 20
@@ -35,9 +35,9 @@ def drop_duplicate_rows(df: DataFrame, key: str | Sequence[str], order: str | Se
     cols = Columns(df)
     require(cols, keys, ValueError, "drop_duplicate_rows")
     o = _order_expr(cols, order)
-    row = F.struct(*[F.col(t) for t in cols.temp])
+    row = F.struct(*[F.col(quoted(t)).alias(f"c{i}") for i, t in enumerate(cols.temp)])
     firsts = cols.frame.groupBy(*[cols[k] for k in keys]).agg(F.min_by(row, o).alias("__row"))
-    return firsts.select(*[F.col(f"__row.{t}").alias(n) for n, t in zip(cols.names, cols.temp)])
+    return firsts.select(*[F.col(f"__row.c{i}").alias(n) for i, n in enumerate(cols.names)])
 
 
 def group_first_non_null(df: DataFrame, key: str, order: str | Sequence[str]) -> DataFrame:
@@ -114,7 +114,7 @@ def forward_fill(
     joined = local.join(carry, "__b", "left")
     out = []
     for n, t in zip(cols.names, cols.temp):
-        c = F.coalesce(F.col("__fill"), F.col("__carry")) if n == column else F.col(t)
+        c = F.coalesce(F.col("__fill"), F.col("__carry")) if n == column else F.col(quoted(t))
         out.append(c.alias(n))
     return joined.select(*out)
 
@@ -145,13 +145,13 @@ def collapse_synonyms(
     remark = F.regexp_replace(F.concat(sp, F.lit(", "), au), r"^[, ]+|[, ]+$", "")
     base = cols.frame.where(k.isNotNull()).select(
         *[
-            (sp if n == species else au if n == author else F.col(t)).alias(t)
+            (sp if n == species else au if n == author else F.col(quoted(t))).alias(t)
             for n, t in zip(cols.names, cols.temp)
         ],
         remark.alias("__remark"),
     )
     others = [(n, t) for n, t in zip(cols.names, cols.temp) if n != key]
-    aggs = [F.min_by(F.col(t), F.when(F.col(t).isNotNull(), o)).alias(n) for n, t in others]
+    aggs = [F.min_by(F.col(quoted(t)), F.when(F.col(quoted(t)).isNotNull(), o)).alias(n) for n, t in others]
     aggs.append(
         _join_in_order(F.collect_list(F.struct(o.alias("o"), F.col("__remark").alias("v"))), sep).alias(target)
     )

@@ -13,7 +13,7 @@ from ..functions.dates import date_part, normalize_timestamp_text, partial_date_
 from ..functions.similarity import similarity_score
 from ..functions.text import regex_literal, strip_whitespace
 from ..functions.vocabulary import LIFE_STAGE_VOCABULARY, SEX_VOCABULARY, vocabulary_label
-from .frame import Columns, require, with_exact
+from .frame import Columns, quoted, require, with_exact
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +144,7 @@ def split_and_explode(
         if i == idx:
             out.append(strip_whitespace(F.col(val_name)).alias(n))
         else:
-            out.append(F.col(cols.temp[i]).alias(n))
+            out.append(F.col(quoted(cols.temp[i])).alias(n))
     if position:
         out.append((F.coalesce(F.col(pos_name), F.lit(0)) + 1).cast("long").alias(position))
     return exploded.select(*out)

@@ -57,5 +57,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dwcfo
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # Recipes build many small expressions on the driver; skipping the
+        # per-call stack capture keeps plan construction fast.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
