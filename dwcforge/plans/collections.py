@@ -148,8 +148,9 @@ def birds_mammals_config(collection: str) -> dict:
             "unmapped": ["expeditionName"],
             "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no"},
         },
-        "multimedia": {"mapping": {"CatalogNumber": "catalogNumber", "ImageFileName": "identifier",
-                                   "photographer": "creator", "caption": "description", "licence": "license"}},
+        # No image source: the extension is empty, with the mapped media columns.
+        "multimedia": {"mapping": {"ImageFileName": "identifier", "photographer": "creator",
+                                   "caption": "description", "licence": "license"}},
     }
 
 
