@@ -60,6 +60,28 @@ def whole_cell_any(tokens: Iterable[str]) -> str:
     return r"\A(?:" + alts + r")\z"
 
 
+def sql_text(text: str) -> str:
+    """A Spark SQL raw string literal holding ``text`` exactly."""
+    if "'" in text:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "r'" + text + "'"
+
+
+def squash_whitespace_sql(col_sql: str) -> str:
+    """SQL form of ``squash_whitespace``."""
+    collapsed = f"regexp_replace({col_sql}, {sql_text(WS + '+')}, ' ')"
+    return f"regexp_replace({collapsed}, {sql_text(r'\A | \z')}, '')"
+
+
+def fill_and_replace_sql(col_sql: str, tokens: Iterable[str], value: str) -> str:
+    """SQL form of ``fill_and_replace`` for a string column."""
+    filled = f"coalesce({col_sql}, {sql_text(value)})"
+    tokens = list(tokens)
+    if not tokens:
+        return filled
+    return f"regexp_replace({filled}, {sql_text(whole_cell_any(tokens))}, {sql_text(replacement_literal(value))})"
+
+
 def squash_whitespace(c: Column) -> Column:
     """Trim and collapse each run of Unicode whitespace to one space."""
     collapsed = F.regexp_replace(c, WS + "+", " ")

@@ -37,10 +37,10 @@ def key_audit(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def approx_key_audit(df: DataFrame, key: str, by: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
+def approx_key_audit(df: DataFrame, key: str, by: Sequence[str] = (), rsd: float = 0.02) -> DataFrame:
     """Exact row count with a HyperLogLog++ estimate of distinct non-null keys.
 
-    ``rsd=0.01`` puts the estimate within 2% of the exact count about 95% of the time.
+    ``rsd=0.02`` puts the estimate within 4% of the exact count about 95% of the time.
     """
     cols = Columns(df)
     require(cols, [key, *by], KeyError, "approx_key_audit")
@@ -53,28 +53,24 @@ def approx_key_audit(df: DataFrame, key: str, by: Sequence[str] = (), rsd: float
     )
 
 
-def approx_value_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_value_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """One row per column: estimated distinct non-null values, exact nulls and rows.
 
-    All estimates come from one aggregation over the table.
+    Rows are unpivoted to (column, value-as-text) inside each task and grouped
+    by column, so one HyperLogLog++ sketch per column is combined map-side;
+    ``rsd=0.02`` keeps the estimate within 4% of the exact count about 95% of the time.
     """
     cols = Columns(df)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, n in enumerate(cols.names):
-        c = cols[n]
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-    one = cols.frame.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(n).alias("column"),
-            F.col(f"d{i}").cast("long").alias("distinct_est"),
-            F.col(f"n{i}").cast("long").alias("null_rows"),
-            F.col("rows").cast("long").alias("rows"),
-        )
-        for i, n in enumerate(cols.names)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+    pairs = F.array(
+        *[F.struct(F.lit(n).alias("column"), cols[n].cast("string").alias("value")) for n in cols.names]
+    )
+    long = cols.frame.select(F.inline(pairs))
+    out = long.groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("distinct_est"),
+        F.count_if(F.col("value").isNull()).cast("long").alias("null_rows"),
+        F.count(F.lit(1)).cast("long").alias("rows"),
+    )
+    return out
 
 
 class StepCounter:

@@ -12,15 +12,18 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.text import (
     OUTPUT_NULL_WORDS,
     fill_and_replace,
+    fill_and_replace_sql,
     pad_two,
     squash_whitespace,
+    squash_whitespace_sql,
     strip_token,
 )
-from .frame import Columns, rebuild, replace_or_append, require, with_exact
+from .frame import Columns, quoted, rebuild, replace_or_append, require, with_exact, with_sql
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +39,9 @@ def clean_whitespace(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
         chosen = list(columns) if columns is not None else c.string_names()
         return {n: squash_whitespace(c[n]) for n in chosen if n in c and c.is_string(n)}
 
-    return with_exact(df, upd)
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    chosen = [n for n in (columns if columns is not None else strings) if n in strings]
+    return with_sql(df, {n: squash_whitespace_sql(quoted(n)) for n in chosen}, upd)
 
 
 def add_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
@@ -91,7 +96,12 @@ def replace_values(
 def normalize_nulls(df: DataFrame, words: Iterable[str] = OUTPUT_NULL_WORDS) -> DataFrame:
     """In every string column, null and the null-like words become ''."""
     words = list(words)
-    return with_exact(df, lambda c: {n: fill_and_replace(c[n], words, "") for n in c.string_names()})
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return with_sql(
+        df,
+        {n: fill_and_replace_sql(quoted(n), words, "") for n in strings},
+        lambda c: {n: fill_and_replace(c[n], words, "") for n in c.string_names()},
+    )
 
 
 def move_entities(df: DataFrame, source: str, target: str, entities: Iterable[str]) -> DataFrame:

@@ -99,6 +99,22 @@ def with_exact(df: DataFrame, updates: Callable[[Columns], dict[str, Column]]) -
     return cols.frame.select(*[c.alias(n) for n, c in out])
 
 
+def with_sql(df: DataFrame, updates: dict[str, str], fallback: Callable[[Columns], dict[str, Column]]) -> DataFrame:
+    """Replace columns by SQL expressions in one ``selectExpr`` call.
+
+    ``updates`` maps exact names to SQL expressions that refer to other columns
+    by quoted name. Used for wide, column-wise steps, where building one
+    Column object per column costs a driver round trip each. Tables whose
+    names collide ignoring case use ``fallback`` through ``with_exact``.
+    """
+    names = list(df.columns)
+    if needs_exact_names(names) or any(n not in names for n in updates):
+        return with_exact(df, fallback)
+    if not updates:
+        return df
+    return df.selectExpr(*[f"{updates[n]} AS {quoted(n)}" if n in updates else quoted(n) for n in names])
+
+
 def require(df_or_cols: DataFrame | Columns, names: Iterable[str], error=KeyError, what: str = "") -> None:
     """Raise ``error`` naming the columns that are absent."""
     present = df_or_cols.names if isinstance(df_or_cols, Columns) else df_or_cols.columns

@@ -13,41 +13,64 @@ from ..functions.dates import date_part, normalize_timestamp_text, partial_date_
 from ..functions.similarity import similarity_score
 from ..functions.text import regex_literal, strip_whitespace
 from ..functions.vocabulary import LIFE_STAGE_VOCABULARY, SEX_VOCABULARY, vocabulary_label
-from .frame import Columns, quoted, require, with_exact
+from .frame import Columns, needs_exact_names, quoted, require, with_exact
 
 log = logging.getLogger(__name__)
 
 _TMP = "__dwcforge_tmp"
 
 
+def _label_distinct(df: DataFrame, value: str, label: str, lowered_of, vocabulary, threshold: int,
+                    fallback: str, lower_spellings: bool) -> DataFrame:
+    """Labels for each distinct ``value`` of ``df``, joined back onto every row.
+
+    Matching runs once per distinct value; the distinct values come from an
+    aggregation combined on every map task, and the label table, one row per
+    distinct value, is joined back by value. AQE broadcasts it when its
+    measured size allows and otherwise shuffles, splitting a hot value.
+    """
+    values = df.select(F.col(quoted(value)).alias("__v")).distinct()
+    labels = values.select(
+        "__v", vocabulary_label(F.col("__v"), lowered_of(F.col("__v")), vocabulary, threshold, fallback, lower_spellings)
+        .alias("__label")
+    )
+    joined = df.join(labels, F.col(quoted(value)) == F.col("__v"), "left").drop("__v")
+    return joined.withColumnRenamed("__label", label) if label not in df.columns else joined.withColumn(
+        label, F.col("__label")
+    ).drop("__label")
+
+
 def standardize_sex(df: DataFrame, column: str = "sex", target: str = "sex_p", threshold: int = 60) -> DataFrame:
     """Trim ``sex`` (null gives '') and add a controlled label in ``target``.
 
     Exact case-sensitive hit first; else the best lower-cased similarity above
-    ``threshold``; else ``Unknown``. Blank gives ''.
+    ``threshold``; else ``Unknown``. Blank gives ''. Each distinct value is
+    matched once.
     """
     require(df, [column], KeyError, "standardize_sex")
     step = with_exact(df, lambda c: {column: strip_whitespace(F.coalesce(c[column].cast("string"), F.lit("")))})
-    step = with_exact(step, lambda c: {_TMP: F.lower(c[column])})
-
-    def upd(c: Columns):
-        return {target: vocabulary_label(c[column], c[_TMP], SEX_VOCABULARY, threshold, "Unknown", True)}
-
-    out = with_exact(step, upd)
-    return out.drop(_TMP)
+    if needs_exact_names(step.columns + [target, "__v", "__label"]):
+        step = with_exact(step, lambda c: {_TMP: F.lower(c[column])})
+        return with_exact(
+            step, lambda c: {target: vocabulary_label(c[column], c[_TMP], SEX_VOCABULARY, threshold, "Unknown", True)}
+        ).drop(_TMP)
+    return _label_distinct(step, column, target, F.lower, SEX_VOCABULARY, threshold, "Unknown", True)
 
 
 def standardize_life_stage(df: DataFrame, column: str = "lifeStage", threshold: int = 80) -> DataFrame:
-    """Rewrite life stage in place: trimmed, lower-cased, exact or best fuzzy hit above ``threshold``, else ''."""
+    """Rewrite life stage in place: trimmed, lower-cased, exact or best fuzzy hit above ``threshold``, else ''.
+
+    Each distinct value is matched once.
+    """
     require(df, [column], KeyError, "standardize_life_stage")
     step = with_exact(
-        df, lambda c: {_TMP: F.lower(strip_whitespace(F.coalesce(c[column].cast("string"), F.lit(""))))}
+        df, lambda c: {column: F.lower(strip_whitespace(F.coalesce(c[column].cast("string"), F.lit(""))))}
     )
-
-    def upd(c: Columns):
-        return {column: vocabulary_label(c[_TMP], c[_TMP], LIFE_STAGE_VOCABULARY, threshold, "", False)}
-
-    return with_exact(step, upd).drop(_TMP)
+    if needs_exact_names(step.columns + ["__v", "__label"]):
+        return with_exact(
+            step, lambda c: {column: vocabulary_label(c[column], c[column], LIFE_STAGE_VOCABULARY, threshold, "", False)}
+        )
+    return _label_distinct(step, column, column, lambda v: v, LIFE_STAGE_VOCABULARY, threshold, "", False)
 
 
 def fuzzy_merge_columns(df: DataFrame, first: str, second: str, target: str, threshold: int = 80) -> DataFrame:

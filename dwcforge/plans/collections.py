@@ -395,3 +395,10 @@ def published_core(spark: SparkSession, folder: str, datasets: tuple[str, ...])
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def zoology_lines_recipe() -> dict:
+    """The zoology core recipe for lines of any collection: collectionCode from the line itself."""
+    recipe = copy.deepcopy(zoology_config("fish")["occurrence"])
+    recipe["defaults"] = {**recipe["defaults"], "collectionCode": F.col("collection")}
+    return recipe

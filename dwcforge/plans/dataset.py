@@ -165,14 +165,16 @@ def publish_dataset(
         try:
             report = write_archive(
                 spark, outputs["occurrence"], outputs["multimedia"], config.get("dwca_metadata") or {},
-                core_load["dwcaPath"],
+                core_load["dwcaPath"], first_by=(config.get("occurrence") or {}).get("order_by"),
             )
             result.archive = {"archived": True, "core_rows": report.core_rows, "media_rows": report.media_rows,
                               "path": report.path}
         except ArchiveRefused as refused:
             log.error("archive refused: %s", refused)
             result.archive = {"archived": False, "core_rows": 0, "media_rows": 0, "reason": str(refused)}
-    result.core, result.media = outputs["occurrence"], outputs["multimedia"]
+    for n, df in outputs.items():
+        if df.is_cached:
+            df.unpersist()
     return result
 
 

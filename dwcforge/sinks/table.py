@@ -14,12 +14,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from ..operators.audit import key_audit
-from ..operators.frame import Columns
+from ..operators.frame import Columns, quoted
 from ..operators.records import drop_duplicate_rows
 from ..session import checkpoint_root
 
@@ -71,26 +70,32 @@ def insert_if_absent(
 
     Stored rows are never changed. Keys compare exactly; null keys are not
     loaded. Incoming columns the table lacks are dropped and table columns the
-    rows lack are null.
+    rows lack are null. Two jobs run: one materialises the rows to add with a
+    reliable checkpoint while observing the key audit (rows in, distinct keys,
+    null keys), the other appends them.
     """
     stored = spark.read.parquet(table_path)
-    audit = key_audit(incoming, key).collect()[0]
-    log.info(
-        "load %s: %d rows in, %d distinct keys, %d duplicates",
-        table_path, audit["total_rows"], audit["distinct_keys"], audit["duplicates"],
-    )
-    firsts = drop_duplicate_rows(incoming, key, order)
-    firsts = firsts.where(F.col(f"`{key}`").isNotNull())
+    k = F.col(quoted(key))
+    seen_in, seen_keys = Observation("load_rows_in"), Observation("load_distinct_keys")
+    counted = incoming.observe(seen_in, F.count(F.lit(1)).alias("rows"), F.count_if(k.isNull()).alias("null_keys"))
+    firsts = drop_duplicate_rows(counted, key, order)
+    firsts = firsts.observe(seen_keys, F.count_if(k.isNotNull()).alias("keys")).where(k.isNotNull())
     shaped = _shape_like(firsts, stored.schema)
-    absent = shaped.join(stored.select(F.col(f"`{key}`").alias("__k")), F.col(f"`{key}`") == F.col("__k"), "left_anti")
+    absent = shaped.join(stored.select(k.alias("__k")), k == F.col("__k"), "left_anti")
     checkpoint_root(spark)
     # The anti-join reads the table being appended to: materialise it first.
     frozen = absent.checkpoint(eager=True)
-    inserted = frozen.count()
-    if inserted:
-        frozen.write.mode("append").parquet(table_path)
+    rows_in = int(seen_in.get["rows"])
+    distinct = int(seen_keys.get["keys"])
+    log.info(
+        "load %s: %d rows in, %d distinct keys, %d duplicates (%d null keys)",
+        table_path, rows_in, distinct, rows_in - distinct, int(seen_in.get["null_keys"]),
+    )
+    inserted_obs = Observation("load_inserted")
+    frozen.observe(inserted_obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(table_path)
+    inserted = int(inserted_obs.get["n"])
     log.info("load %s: %d rows inserted", table_path, inserted)
-    return LoadReport(audit["total_rows"], audit["distinct_keys"], audit["duplicates"], inserted)
+    return LoadReport(rows_in, distinct, rows_in - distinct, inserted)
 
 
 def copy_table(source: DataFrame, table_path: str) -> None:
