@@ -368,3 +368,229 @@ def custom_step_job(spark: SparkSession, folder: str) -> DataFrame:
     }
     out = apply_recipe(_t(spark, folder).zoo_export, recipe, custom_steps={"mark_type_specimens": mark_type_specimens})
     return out.select("line_no", "collection", "catalogNumber", "preparations", "isTypeSpecimen")
+
+
+# ---- reference SQL (DuckDB, tables as views by name) ------------------------------
+# Unicode whitespace as one character class, for SQL engines whose \s is ASCII only.
+WS_SQL_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _clean_sql(col: str) -> str:
+    return f"regexp_replace(regexp_replace({col}, '{WS_SQL_CLASS}+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+RENAME_COLUMNS_SQL = """
+SELECT line_no, registreringsnummer_text AS catalogNumber, aendrad_datum AS modified, lokal AS locality,
+       land AS country, insamlare AS recordedBy, insamlingsaar AS year, insamlingsmaanad AS month,
+       insamlingsdag AS day
+FROM cryptogam_export
+"""
+
+CONSTANT_COLUMNS_SQL = """
+SELECT line_no, 'PreservedSpecimen' AS basisOfRecord, 'XNM' AS institutionCode, 'Plantae' AS kingdom, 'S' AS Herbarium
+FROM herbarium_export
+"""
+
+DROP_COLUMNS_SQL = "SELECT line_no, CatalogueID, Phylum FROM fossil_export"
+
+DROP_UNMAPPED_COLUMNS_SQL = "SELECT line_no, catalogNumber, year, sex FROM zoo_export"
+
+SELECT_OUTPUT_FIELDS_SQL = "SELECT CatalogueID, Genus, Species, Country FROM fossil_export"
+
+DROP_EMPTY_ROWS_SQL = "SELECT line_no, catalogNumber FROM zoo_export WHERE catalogNumber IS NOT NULL AND catalogNumber <> ''"
+
+SELECT_MATCHED_STRING_SQL = "SELECT line_no, Herbarium FROM herbarium_export WHERE regexp_matches(Herbarium, 'Pollen')"
+
+DROP_MATCHED_STRING_SQL = """
+SELECT line_no, webbsoekvaeg1 FROM cryptogam_images
+WHERE webbsoekvaeg1 IS NULL OR NOT (regexp_matches(webbsoekvaeg1, 'tumme') OR regexp_matches(webbsoekvaeg1, 'stor'))
+"""
+
+VALID_MEDIA_ROWS_SQL = f"""
+SELECT occurrenceID, identifier FROM (
+  SELECT 'XNM:fish:' || coalesce({_clean_sql('CatalogNumber')}, 'nan') AS occurrenceID,
+         {_clean_sql('ImageFileName')} AS identifier
+  FROM zoo_images WHERE collection = 'fish')
+WHERE identifier IS NOT NULL AND identifier <> ''
+"""
+
+CLEAN_WHITESPACE_SQL = f"""
+SELECT line_no, {_clean_sql('catalogNumber')} AS catalogNumber, {_clean_sql('locality')} AS locality,
+       {_clean_sql('recordedBy')} AS recordedBy, {_clean_sql('createdDate')} AS createdDate, exported_at
+FROM zoo_export
+"""
+
+ADD_PREFIX_SQL = """
+SELECT line_no, CASE WHEN ImageFileName <> '' THEN 'https://media.example.org/images?dataset=fish&id=Full_size/' || ImageFileName
+                     ELSE ImageFileName END AS ImageFileName
+FROM zoo_images
+"""
+
+OCCURRENCE_ID_SQL = """
+SELECT 'XNM:' || collection || ':' || coalesce(catalogNumber, 'nan') AS occurrenceID, line_no, catalogNumber FROM zoo_export
+"""
+
+_WS_OR_NONE = WS_SQL_CLASS + "*"
+
+TRIM_VALUE_SQL = f"""
+SELECT line_no,
+  regexp_replace(month, '^{_WS_OR_NONE}00+{_WS_OR_NONE}|{_WS_OR_NONE}00+{_WS_OR_NONE}$', '', 'g') AS month,
+  regexp_replace(day, '^{_WS_OR_NONE}00+{_WS_OR_NONE}|{_WS_OR_NONE}00+{_WS_OR_NONE}$', '', 'g') AS day,
+  regexp_replace(dateIdentified, '^{_WS_OR_NONE}-+{_WS_OR_NONE}|{_WS_OR_NONE}-+{_WS_OR_NONE}$', '', 'g') AS dateIdentified
+FROM zoo_export
+"""
+
+REPLACE_VALUES_SQL = """
+SELECT line_no,
+  CASE WHEN country IS NULL OR country IN ('UNKNOWN COUNTRY', 'UNDETERMINED COUNTRY', 'UNKNOWN', 'Unkown', 'Unknown', 'N/A')
+       THEN '' ELSE country END AS country,
+  CASE WHEN stateProvince IS NULL OR stateProvince IN ('UNKNOWN', 'Unkown', 'Unknown', 'N/A') THEN '' ELSE stateProvince END
+    AS stateProvince,
+  CASE WHEN waterBody IS NULL OR waterBody IN ('UNKNOWN', 'Unkown', 'Unknown', 'N/A') THEN '' ELSE waterBody END AS waterBody
+FROM zoo_export
+"""
+
+_NULL_WORDS = "('None', 'none', 'NaN', 'nan', 'null', 'NULL', 'Null')"
+
+NORMALIZE_NULLS_SQL = f"""
+SELECT line_no,
+  CASE WHEN catalogNumber IS NULL OR catalogNumber IN {_NULL_WORDS} THEN '' ELSE catalogNumber END AS catalogNumber,
+  CASE WHEN country IS NULL OR country IN {_NULL_WORDS} THEN '' ELSE country END AS country,
+  CASE WHEN sex IS NULL OR sex IN {_NULL_WORDS} THEN '' ELSE sex END AS sex,
+  CASE WHEN individualCount IS NULL OR individualCount IN {_NULL_WORDS} THEN '' ELSE individualCount END AS individualCount
+FROM zoo_export
+"""
+
+MOVE_ENTITIES_SQL = """
+SELECT line_no,
+  CASE WHEN Country IN ('Greenland', 'Iceland') THEN '' ELSE Country END AS Country,
+  CASE WHEN Country IN ('Greenland', 'Iceland') THEN Country ELSE RegionState END AS RegionState
+FROM fossil_export
+"""
+
+MOVE_CONTINENTS_SQL = """
+SELECT line_no,
+  CASE WHEN Country IN ('Africa', 'Antarctica', 'Asia', 'Europe', 'North America', 'Oceania', 'South America')
+       THEN '' ELSE Country END AS Country,
+  CASE WHEN Country IN ('Africa', 'Antarctica', 'Asia', 'Europe', 'North America', 'Oceania', 'South America')
+       THEN Country END AS continent
+FROM fossil_export
+"""
+
+MOVE_OCEANS_SQL = """
+SELECT line_no,
+  CASE WHEN Country IN ('Pacific Ocean', 'Atlantic Ocean', 'Indian Ocean', 'Arctic Ocean', 'Southern Ocean')
+       THEN '' ELSE Country END AS Country,
+  CASE WHEN Country IN ('Pacific Ocean', 'Atlantic Ocean', 'Indian Ocean', 'Arctic Ocean', 'Southern Ocean')
+       THEN Country END AS waterBody
+FROM fossil_export
+"""
+
+FOSSIL_FIELDS_SQL = """
+SELECT line_no, LocalityName || ' - ' || SiteName AS locality,
+  CASE WHEN CollMonth IS NULL THEN '' WHEN length(CollMonth) = 1 THEN '0' || CollMonth ELSE CollMonth END AS month,
+  CASE WHEN CollDay IS NULL THEN '' WHEN length(CollDay) = 1 THEN '0' || CollDay ELSE CollDay END AS day,
+  DateStamp AS createdDate
+FROM fossil_export
+"""
+
+
+def _part_sql(col: str) -> str:
+    return f"regexp_replace(regexp_replace(coalesce({col}, ''), '\\.0$', ''), '^{WS_SQL_CLASS}+|{WS_SQL_CLASS}+$', '', 'g')"
+
+
+def _pad_sql(part: str) -> str:
+    return f"(CASE WHEN length({part}) = 1 THEN '0' || {part} ELSE {part} END)"
+
+
+PARTIAL_DATE_SQL = f"""
+WITH p AS (SELECT line_no, {_part_sql('year')} AS y, {_part_sql('month')} AS m, {_part_sql('day')} AS d FROM zoo_export)
+SELECT line_no,
+  CASE WHEN y <> '' AND m <> '' AND d <> '' THEN y || '-' || {_pad_sql('m')} || '-' || {_pad_sql('d')}
+       WHEN y <> '' AND m <> '' THEN y || '-' || {_pad_sql('m')}
+       WHEN y <> '' THEN y ELSE '' END AS eventDate
+FROM p
+"""
+
+
+def _dms_sql(d: str, m: str, s: str, h: str) -> str:
+    return f"concat_ws(' ', {d} || '°', {m} || '''', {s} || '''''', nullif({h}, ''))"
+
+
+DMS_COORDINATES_SQL = f"""
+SELECT line_no,
+  {_dms_sql('latitud_grader', 'latitud_minuter', 'latitud_sekuder', 'latitud_riktning')} AS verbatimLatitude,
+  {_dms_sql('longitud_grader', 'longitud_minuter', 'longitud_sekunder', 'longitud_riktning')} AS verbatimLongitude
+FROM herbarium_export
+"""
+
+SPLIT_AND_EXPLODE_SQL = f"""
+WITH parts AS (SELECT line_no, string_split(AssociatedMedia, '/') AS arr FROM fossil_export WHERE AssociatedMedia IS NOT NULL)
+SELECT line_no, CAST(generate_subscripts(arr, 1) AS BIGINT) AS pos,
+       regexp_replace(unnest(arr), '^{WS_SQL_CLASS}+|{WS_SQL_CLASS}+$', '', 'g') AS media
+FROM parts
+UNION ALL
+SELECT line_no, 1 AS pos, NULL AS media FROM fossil_export WHERE AssociatedMedia IS NULL
+"""
+
+LOOKUP_JOIN_SQL = """
+SELECT c.line_no, c.katalogID, c.collection AS collection_x, t.collection AS collection_y, t.katalognamnsID
+FROM cryptogam_export c LEFT JOIN taxon_catalogue t ON c.katalogID IS NOT DISTINCT FROM t.katalogID
+"""
+
+CHAINED_LOOKUP_JOIN_SQL = """
+SELECT c.line_no, c.katalogID, t.katalognamnsID, n.namnID, n.namn
+FROM cryptogam_export c
+LEFT JOIN taxon_catalogue t ON c.katalogID IS NOT DISTINCT FROM t.katalogID
+LEFT JOIN taxon_names n ON t.katalognamnsID IS NOT DISTINCT FROM n.namnID
+"""
+
+DROP_DUPLICATE_ROWS_SQL = """
+SELECT HerbariumNumber, line_no, Collector FROM (
+  SELECT *, row_number() OVER (PARTITION BY HerbariumNumber ORDER BY line_no) AS rn FROM herbarium_export)
+WHERE rn = 1
+"""
+
+GROUP_FIRST_NON_NULL_SQL = """
+SELECT registreringsnummer_text,
+  arg_min(lokal, line_no) FILTER (WHERE lokal IS NOT NULL) AS lokal,
+  arg_min(land, line_no) FILTER (WHERE land IS NOT NULL) AS land,
+  arg_min(insamlare, line_no) FILTER (WHERE insamlare IS NOT NULL) AS insamlare,
+  arg_min(katalogID, line_no) FILTER (WHERE katalogID IS NOT NULL) AS katalogID
+FROM cryptogam_export WHERE registreringsnummer_text IS NOT NULL
+GROUP BY registreringsnummer_text
+"""
+
+ORDERED_STRING_AGG_SQL = """
+SELECT CatalogNumber, coalesce(string_agg(ImageFileName, ' | ' ORDER BY line_no, ImageFileName), '') AS files
+FROM zoo_images WHERE CatalogNumber IS NOT NULL GROUP BY CatalogNumber
+"""
+
+FORWARD_FILL_SQL = """
+SELECT line_no, last_value(CatalogueID IGNORE NULLS) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  AS CatalogueID
+FROM fossil_export
+"""
+
+COLLAPSE_SYNONYMS_SQL = """
+WITH filled AS (
+  SELECT *, last_value(CatalogueID IGNORE NULLS) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS key
+  FROM fossil_export),
+lines AS (
+  SELECT key, line_no, Genus, Collector,
+         regexp_replace(coalesce(SpeciesName, '') || ', ' || coalesce(Author, ''), '^[, ]+|[, ]+$', '', 'g') AS remark
+  FROM filled WHERE key IS NOT NULL)
+SELECT key AS CatalogueID,
+  arg_min(Genus, line_no) FILTER (WHERE Genus IS NOT NULL) AS Genus,
+  arg_min(Collector, line_no) FILTER (WHERE Collector IS NOT NULL) AS Collector,
+  string_agg(remark, ' | ' ORDER BY line_no) AS taxonRemarks
+FROM lines GROUP BY key
+"""
+
+KEY_AUDIT_SQL = f"""
+WITH k AS (SELECT collection, 'XNM:' || collection || ':' || {_clean_sql('catalogNumber')} AS id FROM zoo_export)
+SELECT collection, count(*) AS total_rows, count(DISTINCT id) AS distinct_keys,
+  count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS rows_after_dedup,
+  count(*) - count(DISTINCT id) AS duplicates, bool_or(id IS NULL) AS has_null_key
+FROM k GROUP BY collection
+"""

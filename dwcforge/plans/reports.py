@@ -24,7 +24,7 @@ from ..sinks.archive import ArchiveRefused, check_metadata, part_files, write_ar
 from ..sinks.delimited import read_back, write_delimited
 from ..sources.tables import Tables
 from . import collections as C
-from .jobs import fish_core, fish_media
+from .jobs import WS_SQL_CLASS, _part_sql, fish_core, fish_media
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -319,3 +319,53 @@ def publish_all_collections_job(spark: SparkSession, folder: str) -> DataFrame:
             part = os.path.join(archives, f"collection={d}")
             write_descriptors(spark, part, meta[d], core_cols, part_files(spark, part))
     return written.select("collection", "occurrenceID", "catalogNumber", "eventDate")
+
+
+# ---- reference SQL (DuckDB, tables as views by name) ------------------------------
+
+UNRESOLVED_TAXON_REPORT_SQL = """
+WITH names AS (SELECT namnID, count(*) AS n FROM taxon_names WHERE namnID IS NOT NULL GROUP BY namnID)
+SELECT c.collection,
+  CASE WHEN c.katalogID IS NULL THEN 'no_catalogue_id'
+       WHEN t.katalogID IS NULL THEN 'not_in_catalogue'
+       WHEN t.katalognamnsID IS NULL THEN 'no_name_id'
+       WHEN n.n IS NULL THEN 'not_in_names'
+       WHEN n.n > 1 THEN 'ambiguous'
+       ELSE 'resolved' END AS reason,
+  count(*) AS rows
+FROM cryptogam_export c
+LEFT JOIN taxon_catalogue t ON c.katalogID = t.katalogID
+LEFT JOIN names n ON t.katalognamnsID = n.namnID
+GROUP BY ALL
+"""
+
+
+def _precision_sql(table: str, collection_sql: str, y: str, m: str, d: str) -> str:
+    return f"""
+SELECT collection,
+  CASE WHEN y <> '' AND m <> '' AND d <> '' THEN 'day' WHEN y <> '' AND m <> '' THEN 'month'
+       WHEN y <> '' THEN 'year' ELSE 'none' END AS precision
+FROM (SELECT {collection_sql} AS collection, {_part_sql(y)} AS y, {_part_sql(m)} AS m, {_part_sql(d)} AS d
+      FROM {table})"""
+
+
+def _zoo_trimmed(col: str) -> str:
+    ws = WS_SQL_CLASS + "*"
+    return f"regexp_replace({col}, '^{ws}00+{ws}|{ws}00+{ws}$', '', 'g')"
+
+
+EVENT_DATE_PRECISION_PROFILE_SQL = (
+    "SELECT collection, precision, count(*) AS rows FROM ("
+    + _precision_sql("zoo_export", "collection", "year", _zoo_trimmed("month"), _zoo_trimmed("day"))
+    + "\nUNION ALL"
+    + _precision_sql(
+        "herbarium_export",
+        "CASE WHEN coalesce(contains(Herbarium, 'Pollensamlingen'), false) THEN 'pollen' ELSE 'vascular' END",
+        "startaar", "startmaanad", "startdag",
+    )
+    + "\nUNION ALL"
+    + _precision_sql("cryptogam_export", "collection", "insamlingsaar", "insamlingsmaanad", "insamlingsdag")
+    + "\nUNION ALL"
+    + _precision_sql("fossil_export", "collection", "CollYear", "CollMonth", "CollDay")
+    + "\n) GROUP BY ALL"
+)
