@@ -164,7 +164,10 @@ _FOSSIL_MAPPING = {
 def fossil_config(collection: str) -> dict:
     """Fossil animals (continuation lines folded, images from the export) or plants."""
     code = "PAL" if collection == "animals" else "PALB"
+    # Whitespace is cleaned first, so the date stamp is parsed from its cleaned
+    # text and the IDs are cleaned before the occurrenceID is built.
     steps = [
+        _step("clean_whitespace"),
         _step("pal_move_continents"),
         _step("pal_move_oceans"),
         _step("pal_adhoc_transform"),
@@ -175,7 +178,6 @@ def fossil_config(collection: str) -> dict:
         steps.append(_step("pal_fix_synonyms", key="catalogNumber", species="SpeciesName", author="Author"))
     steps += [
         _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
-        _step("clean_whitespace"),
         _step("drop_empty_rows", column_to_check="catalogNumber"),
         _step("generate_occ_id_triplet"),
         _step("drop_duplicate_rows"),

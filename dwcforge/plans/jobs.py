@@ -594,3 +594,31 @@ SELECT collection, count(*) AS total_rows, count(DISTINCT id) AS distinct_keys,
   count(*) - count(DISTINCT id) AS duplicates, bool_or(id IS NULL) AS has_null_key
 FROM k GROUP BY collection
 """
+
+
+def _timestamp_sql(col: str) -> str:
+    """SQL form of the timestamp normaliser: strict shapes, real calendar dates, UTC output."""
+    ws = WS_SQL_CLASS
+    t = f"regexp_replace(regexp_replace({col}, '^{ws}+|{ws}+$', '', 'g'), '[\\x{{a0}}\\x{{200b}}\\x{{feff}}]', '', 'g')"
+    shape = r"^\d{4}(-\d{1,2}(-\d{1,2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?)?)?)?$"
+    date_text = (
+        rf"regexp_extract({t}, '^(\d{{4}})', 1) || '-' || lpad(coalesce(nullif(regexp_extract({t}, '^\d{{4}}-(\d{{1,2}})', 1), ''), '1'), 2, '0')"
+        rf" || '-' || lpad(coalesce(nullif(regexp_extract({t}, '^\d{{4}}-\d{{1,2}}-(\d{{1,2}})', 1), ''), '1'), 2, '0')"
+    )
+    offset = rf"regexp_replace(CASE WHEN regexp_matches({t}, '(Z|[+-]\d{{2}}:?\d{{2}})$') THEN {t} ELSE {t} || '+00:00' END, 'Z$', '+00:00')"
+    formats = (
+        "['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z',"
+        " '%Y-%m-%d%z', '%Y-%m%z', '%Y%z']"
+    )
+    # Fractions longer than microseconds are cut to six digits before parsing.
+    trimmed = rf"regexp_replace({offset}, '\.(\d{{6}})\d+', '.\1')"
+    parsed = f"try_strptime({trimmed}, {formats})"
+    ok = f"regexp_matches({t}, '{shape}') AND TRY_CAST({date_text} AS DATE) IS NOT NULL AND {parsed} IS NOT NULL"
+    return (
+        f"(CASE WHEN {col} IS NULL OR regexp_replace({col}, '^{ws}+|{ws}+$', '', 'g') = '' THEN ''"
+        f" WHEN {ok} THEN strftime(timezone('UTC', {parsed}), '%Y-%m-%dT%H:%M:%S.%g') || 'Z'"
+        f" ELSE {col} END)"
+    )
+
+
+NORMALIZE_TIMESTAMP_SQL = f"SELECT line_no, {_timestamp_sql('createdDate')} AS createdDate FROM zoo_export"
