@@ -622,3 +622,77 @@ def _timestamp_sql(col: str) -> str:
 
 
 NORMALIZE_TIMESTAMP_SQL = f"SELECT line_no, {_timestamp_sql('createdDate')} AS createdDate FROM zoo_export"
+
+_NULL_WORD_LIST = "('None', 'none', 'NaN', 'nan', 'null', 'NULL', 'Null')"
+
+
+def nz(x: str) -> str:
+    """SQL of the output clean-up: null and null-like words become ''."""
+    return f"(CASE WHEN ({x}) IS NULL OR ({x}) IN {_NULL_WORD_LIST} THEN '' ELSE ({x}) END)"
+
+
+def trim_runs(x: str, token_body: str) -> str:
+    """SQL of token stripping at both ends, with adjacent whitespace."""
+    ws = WS_SQL_CLASS + "*"
+    return f"regexp_replace({x}, '^{ws}{token_body}{ws}|{ws}{token_body}{ws}$', '', 'g')"
+
+
+def event_date(y: str, m: str, d: str) -> str:
+    """SQL of the partial date from year, month and day text."""
+    py, pm, pd = _part_sql(y), _part_sql(m), _part_sql(d)
+    return (
+        f"(CASE WHEN {py} <> '' AND {pm} <> '' AND {pd} <> '' THEN {py} || '-' || {_pad_sql(pm)} || '-' || {_pad_sql(pd)}"
+        f" WHEN {py} <> '' AND {pm} <> '' THEN {py} || '-' || {_pad_sql(pm)}"
+        f" WHEN {py} <> '' THEN {py} ELSE '' END)"
+    )
+
+
+def _place_sql(x: str, extra: tuple[str, ...] = ()) -> str:
+    words = ", ".join(f"'{w}'" for w in extra + C.PLACE_PLACEHOLDERS)
+    return f"(CASE WHEN {x} IS NULL OR {x} IN ({words}) THEN '' ELSE {x} END)"
+
+
+def zoology_core_sql(collections=C.ZOOLOGY, keep: str = "") -> str:
+    """SQL of the published zoology core of ``collections``.
+
+    ``keep`` lists extra source columns (comma-separated, e.g. "line_no, ") put
+    first in the output.
+    """
+    names = ", ".join(f"'{c}'" for c in collections)
+    return f"""
+WITH c AS (
+  SELECT *, {_clean_sql('catalogNumber')} AS cat, {_clean_sql('year')} AS y,
+         {trim_runs(_clean_sql('month'), '00+')} AS m, {trim_runs(_clean_sql('day'), '00+')} AS d,
+         {_clean_sql('createdDate')} AS cmodified, {_clean_sql('country')} AS ccountry,
+         {_clean_sql('stateProvince')} AS csp, {_clean_sql('waterBody')} AS cwb, {_clean_sql('recordedBy')} AS crb
+  FROM zoo_export WHERE collection IN ({names}))
+SELECT {keep}{nz("'XNM:' || collection || ':' || cat")} AS occurrenceID, 'XNM' AS institutionCode,
+       {nz('collection')} AS collectionCode, {nz('cat')} AS catalogNumber, {nz(event_date('y', 'm', 'd'))} AS eventDate,
+       {nz('cmodified')} AS modified, {nz(_place_sql('ccountry', C.COUNTRY_PLACEHOLDERS))} AS country,
+       {nz(_place_sql('csp'))} AS stateProvince, {nz(trim_runs(_place_sql('cwb'), ':+'))} AS waterBody,
+       {nz('crb')} AS recordedBy
+FROM c WHERE cat IS NOT NULL AND cat <> ''
+"""
+
+
+def _fish_media_sql() -> str:
+    return f"""SELECT line_no, 'XNM:fish:' || coalesce({_clean_sql('CatalogNumber')}, 'nan') AS occurrenceID,
+       {_clean_sql('ImageFileName')} AS identifier
+FROM zoo_images WHERE collection = 'fish'"""
+
+
+EXTENSION_SEMI_JOIN_SQL = f"""
+SELECT * FROM ({_fish_media_sql()}) m
+WHERE m.occurrenceID IN (SELECT occurrenceID FROM ({zoology_core_sql(('fish',))}))
+"""
+
+CONFORM_TO_TABLE_SQL = f"""
+SELECT occurrenceID, institutionCode, collectionCode, catalogNumber, modified, eventDate, country
+FROM ({zoology_core_sql(('fish',))})
+"""
+
+EMPTY_EXTENSION_SCHEMA_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS occurrenceID, CAST(NULL AS VARCHAR) AS identifier, CAST(NULL AS VARCHAR) AS creator,
+       CAST(NULL AS VARCHAR) AS description, CAST(NULL AS VARCHAR) AS license
+WHERE false
+"""

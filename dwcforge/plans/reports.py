@@ -24,7 +24,16 @@ from ..sinks.archive import ArchiveRefused, check_metadata, part_files, write_ar
 from ..sinks.delimited import read_back, write_delimited
 from ..sources.tables import Tables
 from . import collections as C
-from .jobs import WS_SQL_CLASS, _part_sql, fish_core, fish_media
+from .jobs import (
+    EXTENSION_SEMI_JOIN_SQL,
+    WS_SQL_CLASS,
+    _clean_sql,
+    _part_sql,
+    _timestamp_sql,
+    fish_core,
+    fish_media,
+    zoology_core_sql,
+)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -369,3 +378,85 @@ EVENT_DATE_PRECISION_PROFILE_SQL = (
     + _precision_sql("fossil_export", "collection", "CollYear", "CollMonth", "CollDay")
     + "\n) GROUP BY ALL"
 )
+
+_MEDIA_ID_SQL = "'XNM:' || collection || ':' || coalesce({clean}, 'nan')"
+
+ORPHAN_MEDIA_REPORT_SQL = f"""
+SELECT line_no, collection, occurrenceID, ImageFileName FROM (
+  SELECT line_no, collection, {_MEDIA_ID_SQL.format(clean=_clean_sql('CatalogNumber'))} AS occurrenceID, ImageFileName
+  FROM zoo_images WHERE collection IN ('fish', 'herptiles', 'invertebrates', 'invertebrate_types')) m
+WHERE occurrenceID NOT IN (SELECT occurrenceID FROM ({zoology_core_sql()}))
+"""
+
+MEDIA_PER_SPECIMEN_SQL = f"""
+SELECT occurrenceID, count(*) AS images, count(DISTINCT identifier) AS distinct_files
+FROM ({EXTENSION_SEMI_JOIN_SQL}) WHERE identifier IS NOT NULL AND identifier <> ''
+GROUP BY occurrenceID
+"""
+
+STORE_CHANGES_REPORT_SQL = f"""
+WITH z AS ({zoology_core_sql(keep="line_no, ")}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY occurrenceID ORDER BY line_no) AS rn FROM z) WHERE rn = 1)
+SELECT f.occurrenceID,
+  CASE WHEN s.occurrenceID IS NULL THEN 'new'
+       WHEN f.eventDate IS NOT DISTINCT FROM s.eventDate AND f.country IS NOT DISTINCT FROM s.country
+            AND f.catalogNumber IS NOT DISTINCT FROM s.catalogNumber THEN 'same'
+       ELSE 'stale' END AS status
+FROM firsts f LEFT JOIN occurrence_store s ON f.occurrenceID = s.occurrenceID
+"""
+
+_ZOO_CONTENT = (
+    "collection, catalogNumber, individualCount, year, month, day, endYear, endMonth, endDay, dateIdentified, "
+    "createdDate, continent, country, stateProvince, waterBody, locality, expeditionName, synonyms, sex, lifeStage, "
+    "Preservation, recordedBy, scientificName"
+)
+
+DUPLICATE_CATALOGUE_REPORT_SQL = f"""
+WITH k AS (SELECT * REPLACE ({_clean_sql('catalogNumber')} AS catalogNumber) FROM zoo_export)
+SELECT collection, catalogNumber, count(*) AS lines, count(DISTINCT ROW({_ZOO_CONTENT})) AS versions,
+       min(line_no) AS first_line
+FROM k WHERE catalogNumber IS NOT NULL AND catalogNumber <> ''
+GROUP BY collection, catalogNumber HAVING count(*) > 1
+"""
+
+UNPARSED_DATES_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}.{column}' AS source, v AS value, count(*) AS rows FROM (SELECT {column} AS v FROM {table})
+WHERE v IS NOT NULL AND v <> '' AND {_timestamp_sql('v')} = v GROUP BY v"""
+    for table, column in DATE_SOURCES
+)
+
+STEP_ROW_COUNTS_SQL = f"""
+WITH f AS (SELECT {_clean_sql('catalogNumber')} AS cat FROM zoo_export WHERE collection = 'fish')
+SELECT 'read' AS step, count(*) AS rows FROM f
+UNION ALL SELECT 'blank_catalogue_dropped', count(*) FILTER (WHERE cat IS NULL OR cat = '') FROM f
+UNION ALL SELECT 'written', count(*) FILTER (WHERE cat IS NOT NULL AND cat <> '') FROM f
+"""
+
+DELIMITED_SINK_SQL = f"""
+SELECT occurrenceID, catalogNumber, eventDate, modified, country FROM ({zoology_core_sql(('fish',))})
+"""
+
+
+def _metadata_ok_sql() -> str:
+    return " AND ".join(
+        f"coalesce(regexp_replace({f}, '^{WS_SQL_CLASS}+|{WS_SQL_CLASS}+$', '', 'g'), '') <> ''"
+        for f in ("dataset_name", "description", "citation", "rights", "license")
+    )
+
+
+ARCHIVE_EXPORT_SQL = f"""
+WITH core AS ({zoology_core_sql(keep="collection AS c, ")}),
+ids AS (SELECT DISTINCT c, occurrenceID FROM core),
+media AS (
+  SELECT collection AS c, {_MEDIA_ID_SQL.format(clean=_clean_sql('CatalogNumber'))} AS occurrenceID,
+         {_clean_sql('ImageFileName')} AS identifier
+  FROM zoo_images),
+kept AS (SELECT m.c, count(*) AS n FROM media m JOIN ids USING (c, occurrenceID)
+         WHERE identifier IS NOT NULL AND identifier <> '' GROUP BY m.c),
+cols AS (SELECT * FROM (VALUES ('fish'), ('herptiles'), ('invertebrates'), ('invertebrate_types')) v(c))
+SELECT cols.c AS dataset, coalesce(ok, false) AS archived,
+       CASE WHEN coalesce(ok, false) THEN (SELECT count(*) FROM ids WHERE ids.c = cols.c) ELSE 0 END AS core_rows,
+       CASE WHEN coalesce(ok, false) THEN coalesce(kept.n, 0) ELSE 0 END AS media_rows
+FROM cols LEFT JOIN (SELECT dataset, {_metadata_ok_sql()} AS ok FROM dataset_meta) d ON d.dataset = cols.c
+LEFT JOIN kept ON kept.c = cols.c
+"""

@@ -15,10 +15,22 @@ TABLES = (
     "taxon_catalogue", "taxon_names", "cryptogam_images", "occurrence_store", "dataset_meta",
 )
 
-PAIRS = [(getattr(jobs, n[:-4].lower() + "_job"), getattr(jobs, n)) for n in dir(jobs) if n.endswith("_SQL")] + [
-    (reports.unresolved_taxon_report, reports.UNRESOLVED_TAXON_REPORT_SQL),
-    (reports.event_date_precision_profile, reports.EVENT_DATE_PRECISION_PROFILE_SQL),
-]
+def _pairs():
+    """Every public NAME_SQL constant beside the job it checks (``name_job`` or ``name``)."""
+    out = []
+    for module in (jobs, reports):
+        own = [c for c in vars(module) if c.endswith("_SQL") and not c.startswith("_")]
+        if module is reports:
+            own = [c for c in own if c not in vars(jobs)]
+        for const in sorted(own):
+            base = const[:-4].lower()
+            job = getattr(module, base + "_job", None) or getattr(module, base, None)
+            if job is not None:
+                out.append((job, getattr(module, const)))
+    return out
+
+
+PAIRS = _pairs()
 
 
 @pytest.fixture(scope="module")
