@@ -17,30 +17,43 @@ from .text import WS, drop_point_zero, pad_two
 
 ISO_UTC_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
-# Date-time patterns tried in order; each needs an explicit offset.
-_DATETIME_PATTERNS = (
-    "yyyy-M-d H:m:s[.SSSSSSSSS]XXX",
-    "yyyy-M-d H:m:s[.SSSSSSSSS]XX",
-    "yyyy-M-d'T'H:m:s[.SSSSSSSSS]XXX",
-    "yyyy-M-d'T'H:m:s[.SSSSSSSSS]XX",
-)
-# Date-only patterns, tried on text that carries no offset of its own.
-_DATE_PATTERNS = ("yyyy-M-dXXX", "yyyy-MXXX", "yyyyXXX")
+# Shapes of recognised text and the one pattern each is parsed with. Text is
+# routed by shape first, so a value costs at most one parse attempt. Every
+# pattern ends in an offset; text without one gets "+00:00" appended.
+_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_OFFSET_COLON = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET_PLAIN = r"[+-][0-9]{4}$"
+_FRACTION = "[.SSSSSSSSS]"
 
 # Characters removed before parsing: no-break space, zero-width space, BOM.
 _INVISIBLE = "[\u00a0\u200b\ufeff]"
-_OFFSET_AT_END = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})$"
-_FOUR_DIGIT_YEAR = r"^[0-9]{4}(?:-|$)"
 
 
 def _parse_instant(text: Column) -> Column:
     """Parse cleaned text to an instant (zone-aware timestamp), or null."""
-    has_offset = text.rlike(_OFFSET_AT_END)
-    with_offset = F.when(has_offset, text).otherwise(F.concat(text, F.lit("+00:00")))
-    attempts = [F.try_to_timestamp(with_offset, F.lit(p)) for p in _DATETIME_PATTERNS]
-    date_only = [F.try_to_timestamp(with_offset, F.lit(p)) for p in _DATE_PATTERNS]
-    parsed = F.coalesce(*attempts, F.when(~has_offset, F.coalesce(*date_only)))
-    return F.when(text.rlike(_FOUR_DIGIT_YEAR), parsed)
+    utc = F.concat(text, F.lit("+00:00"))
+
+    def parse(value: Column, pattern: str) -> Column:
+        return F.try_to_timestamp(value, F.lit(pattern))
+
+    branches = []
+    for sep, sep_pattern in ((" ", " "), ("T", "'T'")):
+        prefix = _DATE + sep
+        base = f"yyyy-M-d{sep_pattern}H:m:s{_FRACTION}"
+        branches += [
+            (text.rlike(prefix + ".*" + _OFFSET_COLON), parse(text, base + "XXX")),
+            (text.rlike(prefix + ".*" + _OFFSET_PLAIN), parse(text, base + "XX")),
+            (text.rlike(prefix), parse(utc, base + "XXX")),
+        ]
+    branches += [
+        (text.rlike(_DATE + "$"), parse(utc, "yyyy-M-dXXX")),
+        (text.rlike(r"^[0-9]{4}-[0-9]{1,2}$"), parse(utc, "yyyy-MXXX")),
+        (text.rlike(r"^[0-9]{4}$"), parse(utc, "yyyyXXX")),
+    ]
+    out = F.when(branches[0][0], branches[0][1])
+    for cond, value in branches[1:]:
+        out = out.when(cond, value)
+    return out
 
 
 def instant_to_utc_text(instant: Column) -> Column:
