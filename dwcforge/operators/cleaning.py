@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,15 +44,19 @@ def clean_whitespace(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
     return with_sql(df, {n: squash_whitespace_sql(quoted(n)) for n in chosen}, upd)
 
 
-def add_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
-    """Prefix values that are neither null nor ''; others stay."""
+def add_prefix(df: DataFrame, column: str, prefix: str | Column) -> DataFrame:
+    """Prefix values that are neither null nor ''; others stay.
+
+    ``prefix`` is a text, or a Column over the input for a per-row prefix.
+    """
     if column not in df.columns:
         log.warning("add_prefix: column %r absent, step skipped", column)
         return df
 
     def upd(c: Columns):
         v = c[column].cast("string")
-        return {column: F.when(v != "", F.concat(F.lit(prefix), v)).otherwise(v)}
+        p = prefix if isinstance(prefix, Column) else F.lit(prefix)
+        return {column: F.when(v != "", F.concat(p, v)).otherwise(v)}
 
     return with_exact(df, upd)
 

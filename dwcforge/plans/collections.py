@@ -12,7 +12,6 @@ it as ``order_by`` for keep-first, forward fill and folding.
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +66,34 @@ def _defaults(collection_code: str) -> dict:
     return {"institutionCode": INSTITUTION, "collectionCode": collection_code, "basisOfRecord": "PreservedSpecimen"}
 
 
-def zoology_config(collection: str) -> dict:
-    """Zoology export of one collection with its image list."""
+def _media_url(collection: str | None):
+    """Media URL prefix of a dataset, or a per-row prefix from the ``collection`` column."""
+    if collection is not None:
+        return MEDIA_URL.format(dataset=collection)
+    head, tail = MEDIA_URL.split("{dataset}")
+    return F.concat(F.lit(head), F.col("collection"), F.lit(tail))
+
+
+def _code(collection: str | None):
+    return collection if collection is not None else F.col("collection")
+
+
+def zoology_config(collection: str | None) -> dict:
+    """Zoology export of one collection with its image list.
+
+    With ``collection=None`` the config covers every collection in its input:
+    each row's collection names its dataset, and the sinks write one output
+    per collection from a single pass.
+    """
     media_unmapped = ["CollCatID", "ImagePath", "ThumbPath", "ThumbFileName", "catalogNumber",
-                      "institutionCode", "collectionCode", "collection", "photographer"]
-    return {
-        "dataset": collection,
+                      "institutionCode", "collection", "photographer"]
+    if collection is not None:
+        media_unmapped.append("collectionCode")
+    config = {
+        "dataset": collection or "zoology",
         "occurrence": {
             "mapping": {"createdDate": "modified"},
-            "defaults": _defaults(collection),
+            "defaults": _defaults(_code(collection)),
             "order_by": "line_no",
             "transformations": [
                 _step("clean_whitespace"),
@@ -96,23 +114,27 @@ def zoology_config(collection: str) -> dict:
                 _step("drop_unmapped_columns"),
             ],
             "unmapped": ["expeditionName", "endDay", "endMonth", "endYear", "synonyms"],
-            "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no"},
+            "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no",
+                     "dwc_fields": [*ZOOLOGY_FIELDS, "line_no"]},
         },
         "multimedia": {
             "mapping": {"CatalogNumber": "catalogNumber", "ImageFileName": "identifier"},
-            "defaults": {**_defaults(collection), "type": "StillImage",
+            "defaults": {**_defaults(_code(collection)), "type": "StillImage",
                          "license": "http://creativecommons.org/licenses/by/4.0/legalcode"},
             "order_by": "line_no",
             "transformations": [
                 _step("clean_whitespace"),
                 _step("generate_occ_id_triplet"),
-                _step("addprefix", target_column="identifier", prefix=MEDIA_URL.format(dataset=collection)),
+                _step("addprefix", target_column="identifier", prefix=_media_url(collection)),
                 _step("drop_unmapped_columns"),
             ],
             "unmapped": media_unmapped,
             "load": {"database_table_pk_column": "identifier", "order_by": "line_no"},
         },
     }
+    if collection is None:
+        config["dataset_column"] = "collectionCode"
+    return config
 
 
 def birds_mammals_config(collection: str) -> dict:
@@ -146,7 +168,8 @@ def birds_mammals_config(collection: str) -> dict:
             "order_by": "line_no",
             "transformations": steps,
             "unmapped": ["expeditionName"],
-            "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no"},
+            "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no",
+                     "dwc_fields": [*BIRDS_MAMMALS_FIELDS, "line_no"]},
         },
         # No image source: the extension is empty, with the mapped media columns.
         "multimedia": {"mapping": {"ImageFileName": "identifier", "photographer": "creator",
@@ -189,7 +212,8 @@ def fossil_config(collection: str) -> dict:
             "defaults": {"institutionCode": INSTITUTION, "collectionCode": code},
             "order_by": "line_no",
             "transformations": steps,
-            "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no"},
+            "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no",
+                     "dwc_fields": [*(FOSSIL_ANIMAL_FIELDS if collection == "animals" else FOSSIL_PLANT_FIELDS), "line_no"]},
         },
         "multimedia": {"mapping": {"CatalogueID": "catalogNumber", "AssociatedMedia": "identifier"}},
     }
@@ -214,10 +238,15 @@ def fossil_config(collection: str) -> dict:
     return config
 
 
-def cryptogam_config(collection: str) -> dict:
-    """Cryptogam export with catalogue and name lookups; images from the shared list."""
-    return {
-        "dataset": collection,
+def cryptogam_config(collection: str | None) -> dict:
+    """Cryptogam export with catalogue and name lookups; images from the shared list.
+
+    With ``collection=None`` every collection in the input is published in one
+    run; the shared image list must then carry a ``collection`` column naming
+    the collection each row is tried against (see ``cryptogam_family_inputs``).
+    """
+    config = {
+        "dataset": collection or "cryptogams",
         "occurrence": {
             "mapping": {
                 "registreringsnummer_text": "catalogNumber", "skapad_datum": "createdDate",
@@ -228,7 +257,7 @@ def cryptogam_config(collection: str) -> dict:
                 "insamlingsdag": "day", "typ": "typeStatus", "annan_etikettinformation": "occurrenceRemarks",
                 "namn_med_auktor": "originalNameUsage",
             },
-            "defaults": _defaults(collection),
+            "defaults": _defaults(_code(collection)),
             "order_by": "line_no",
             "transformations": [
                 _step("clean_whitespace"),
@@ -237,21 +266,22 @@ def cryptogam_config(collection: str) -> dict:
                 _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
                 _step("convert_date_columns", date_column="modified"),
             ],
+            "load": {"dwc_fields": [*CRYPTOGAM_FIELDS, "line_no"] + ([] if collection else ["collectionCode"])},
         },
         "multimedia": {
             "mapping": {"_fk_registreringsnummer": "catalogNumber", "fotograf": "creator",
                         "bildtext_krypto_s": "description", "webbsoekvaeg1": "identifier"},
-            "defaults": {"collectionCode": collection, "institutionCode": INSTITUTION,
+            "defaults": {"collectionCode": _code(collection), "institutionCode": INSTITUTION,
                          "license": "http://creativecommons.org/licenses/by/4.0/legalcode"},
             "order_by": "line_no",
             "transformations": [
                 _step("generate_occ_id_triplet"),
-                _step("addprefix", target_column="identifier", prefix=MEDIA_URL.format(dataset=collection)),
+                _step("addprefix", target_column="identifier", prefix=_media_url(collection)),
                 _step("drop_matched_string", column_to_check="identifier", string_to_match="tumme"),
                 _step("drop_matched_string", column_to_check="identifier", string_to_match="stor"),
                 _step("drop_empty_rows", column_to_check="identifier"),
             ],
-            "load": {"dwc_fields": list(MEDIA_FIELDS)},
+            "load": {"dwc_fields": list(MEDIA_FIELDS) + ([] if collection else ["collectionCode"])},
         },
         "katalog": {"mapping": {}},
         "namn": {"mapping": {"namn": "scientificName", "auktor": "scientificNameAuthorship",
@@ -261,6 +291,9 @@ def cryptogam_config(collection: str) -> dict:
             {"source": "namn", "left_on": "katalognamnsID", "right_on": "namnID", "how": "left"},
         ],
     }
+    if collection is None:
+        config["dataset_column"] = "collectionCode"
+    return config
 
 
 def herbarium_config(dataset: str) -> dict:
@@ -295,6 +328,7 @@ def herbarium_config(dataset: str) -> dict:
                 _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
                 _step("convert_date_columns", date_column="createdDate"),
             ],
+            "load": {"dwc_fields": [*HERBARIUM_FIELDS, "line_no"]},
         },
         "multimedia": {"mapping": {"herbarienummer": "catalogNumber", "imaged_by": "creator",
                                    "webb_file_ref_large_NY": "identifier"}},
@@ -303,9 +337,18 @@ def herbarium_config(dataset: str) -> dict:
     }
 
 
+def copy_config(value):
+    """Copy the dicts and lists of a config; Columns and other values are shared."""
+    if isinstance(value, Mapping):
+        return {k: copy_config(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [copy_config(v) for v in value]
+    return value
+
+
 def with_sinks(config: Mapping, out_root: str, table_path: str | None, dwca: bool = True) -> dict:
     """A copy of ``config`` with file, table and archive sinks switched on under ``out_root``."""
-    cfg = copy.deepcopy(dict(config))
+    cfg = copy_config(config)
     name = cfg.get("dataset", "dataset")
     core = cfg["occurrence"].setdefault("load", {})
     core.update({"write_to_file": True, "targetFilePath": f"{out_root}/{name}/occurrence", "delimiter": "\t"})
@@ -354,6 +397,34 @@ def cryptogam_inputs(spark: SparkSession, folder: str, collection: str) -> dict[
     }
 
 
+def zoology_family_inputs(spark: SparkSession, folder: str, collections=ZOOLOGY) -> dict[str, DataFrame]:
+    """All zoology collections at once: one filtered pass over each table."""
+    exp = read_table(spark, folder, "zoo_export").where(F.col("collection").isin(*collections))
+    img = read_table(spark, folder, "zoo_images").where(F.col("collection").isin(*collections))
+    return {"occurrence": exp, "multimedia": img}
+
+
+def cryptogam_family_inputs(spark: SparkSession, folder: str, collections=CRYPTOGAMS) -> dict[str, DataFrame]:
+    """All cryptogam collections at once. Each shared image row is tried against
+    every collection (a generator over the collection names, not a join); the
+    media semi-join keeps the rows whose specimen is published."""
+    images = read_table(spark, folder, "cryptogam_images").select(
+        "*", F.explode(F.array(*[F.lit(c) for c in collections])).alias("collection")
+    )
+    return {
+        "occurrence": read_table(spark, folder, "cryptogam_export").where(F.col("collection").isin(*collections)),
+        "multimedia": images,
+        "katalog": read_table(spark, folder, "taxon_catalogue"),
+        "namn": read_table(spark, folder, "taxon_names"),
+    }
+
+
+def metadata_by_dataset(spark: SparkSession, folder: str, datasets) -> dict[str, dict]:
+    """Archive metadata of several datasets (a fixed, small table)."""
+    rows = read_table(spark, folder, "dataset_meta").where(F.col("dataset").isin(*datasets)).collect()
+    return {r["dataset"]: r.asDict() for r in rows}
+
+
 def herbarium_inputs(spark: SparkSession, folder: str, dataset: str) -> dict[str, DataFrame]:
     return {
         "occurrence": read_table(spark, folder, "herbarium_export"),
@@ -401,6 +472,6 @@ def published_core(spark: SparkSession, folder: str, datasets: tuple[str, ...])
 
 def zoology_lines_recipe() -> dict:
     """The zoology core recipe for lines of any collection: collectionCode from the line itself."""
-    recipe = copy.deepcopy(zoology_config("fish")["occurrence"])
+    recipe = copy_config(zoology_config("fish")["occurrence"])
     recipe["defaults"] = {**recipe["defaults"], "collectionCode": F.col("collection")}
     return recipe

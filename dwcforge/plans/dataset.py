@@ -10,6 +10,11 @@ Parquet table). Sink switches live in each source's ``load`` block:
 ``write_to_db``    ``table_path`` of the stored table, ``database_table_pk_column``
 ``write_to_dwca``  ``dwcaPath`` (core load block only)
 
+A config with ``dataset_column`` publishes several datasets in one run: that
+column names each row's dataset, files are written partitioned by it, and one
+archive per dataset is written, with ``dwca_metadata`` mapping each dataset to
+its metadata.
+
 Settings are checked before anything is written. The core and media results
 are persisted once when several sinks read them.
 """
@@ -25,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import operators as O
-from ..sinks.archive import ArchiveRefused, write_archive
+from ..sinks.archive import ArchiveRefused, write_archive, write_archives
 from ..sinks.delimited import write_delimited
 from ..sinks.table import LoadReport, insert_if_absent
 from ..sources.csv import read_delimited
@@ -149,11 +154,14 @@ def publish_dataset(
     for n, df in outputs.items():
         if readers[n] > 1:
             outputs[n] = df.persist(StorageLevel.MEMORY_AND_DISK)
+    by = config.get("dataset_column")
     for n, df in outputs.items():
         load = loads[n]
         if load.get("write_to_file"):
             path = load.get("targetFilePath") or f"{n}_output"
-            write_delimited(df, path, sep=load.get("delimiter", "\t"), encoding=load.get("encoding", "utf-8"))
+            parts = [by] if by and by in df.columns else None
+            write_delimited(df, path, sep=load.get("delimiter", "\t"), encoding=load.get("encoding", "utf-8"),
+                            partition_by=parts)
             result.files[n] = path
         if load.get("write_to_db"):
             order = load.get("order_by") or (config.get(n) or {}).get("order_by")
@@ -161,11 +169,23 @@ def publish_dataset(
                 spark, df, load["table_path"], load["database_table_pk_column"], order or load["database_table_pk_column"]
             )
     core_load = loads["occurrence"]
-    if core_load.get("write_to_dwca") and core_load.get("dwcaPath"):
+    order = (config.get("occurrence") or {}).get("order_by")
+    if core_load.get("write_to_dwca") and core_load.get("dwcaPath") and by:
+        media = outputs["multimedia"] if by in outputs["multimedia"].columns else None
+        report = write_archives(
+            spark, outputs["occurrence"], media, config.get("dwca_metadata") or {}, core_load["dwcaPath"], by,
+            first_by=order,
+        )
+        result.archive = {
+            **{d: {"archived": True, "core_rows": r.core_rows, "media_rows": r.media_rows, "path": r.path}
+               for d, r in report.written.items()},
+            **{d: {"archived": False, "core_rows": 0, "media_rows": 0, "reason": why} for d, why in report.refused.items()},
+        }
+    elif core_load.get("write_to_dwca") and core_load.get("dwcaPath"):
         try:
             report = write_archive(
                 spark, outputs["occurrence"], outputs["multimedia"], config.get("dwca_metadata") or {},
-                core_load["dwcaPath"], first_by=(config.get("occurrence") or {}).get("order_by"),
+                core_load["dwcaPath"], first_by=order,
             )
             result.archive = {"archived": True, "core_rows": report.core_rows, "media_rows": report.media_rows,
                               "path": report.path}

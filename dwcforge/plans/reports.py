@@ -20,7 +20,7 @@ from ..functions.dates import date_part, date_precision, normalize_timestamp_tex
 from ..functions.text import squash_whitespace, strip_token
 from ..functions.vocabulary import LIFE_STAGE_VOCABULARY, SEX_VOCABULARY
 from ..session import work_folder
-from ..sinks.archive import ArchiveRefused, check_metadata, part_files, write_archive, write_descriptors
+from ..sinks.archive import ArchiveRefused, check_metadata, part_files, write_archives, write_descriptors
 from ..sinks.delimited import read_back, write_delimited
 from ..sources.tables import Tables
 from . import collections as C
@@ -233,19 +233,23 @@ _ARCHIVE_SCHEMA = StructType(
 
 
 def archive_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A Darwin Core archive per zoology collection, refused when metadata or keys are invalid."""
+    """A Darwin Core archive per zoology collection, refused when metadata or keys are invalid.
+
+    One pass builds the cores and media of all four collections; the archives
+    are written together, partitioned by collection.
+    """
+    from .dataset import build_dataset
+
     root = work_folder(spark, "archives")
+    tables = build_dataset(spark, C.zoology_config(None), C.zoology_family_inputs(spark, folder), strict=True)
+    meta = C.metadata_by_dataset(spark, folder, C.ZOOLOGY)
+    report = write_archives(
+        spark, tables.core, tables.media, meta, root, "collectionCode", first_by="line_no"
+    )
     results = []
     for c in C.ZOOLOGY:
-        meta = C.metadata_of(spark, folder, c)
-        tables = C.collection_tables(spark, folder, c)
-        core = first_per_key(tables.core).drop("line_no")
-        try:
-            check_metadata(meta)
-            report = write_archive(spark, core, tables.media, meta, os.path.join(root, c))
-            results.append((c, True, report.core_rows, report.media_rows))
-        except ArchiveRefused:
-            results.append((c, False, 0, 0))
+        r = report.written.get(c)
+        results.append((c, r is not None, r.core_rows if r else 0, r.media_rows if r else 0))
     return spark.createDataFrame(results, _ARCHIVE_SCHEMA)
 
 

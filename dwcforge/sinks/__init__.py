@@ -1,11 +1,19 @@
 """Sinks: delimited files, keyed table loads and Darwin Core archives."""
 
-from .archive import ArchiveRefused, ArchiveReport, check_core_key, check_metadata, write_archive
+from .archive import (
+    ArchiveRefused,
+    ArchiveReport,
+    ArchiveSetReport,
+    check_core_key,
+    check_metadata,
+    write_archive,
+    write_archives,
+)
 from .delimited import read_back, write_delimited, write_options
 from .table import LoadReport, conform_to_table, copy_table, insert_if_absent
 
 __all__ = [
-    "ArchiveRefused", "ArchiveReport", "check_core_key", "check_metadata", "write_archive",
+    "ArchiveRefused", "ArchiveReport", "ArchiveSetReport", "write_archives", "check_core_key", "check_metadata", "write_archive",
     "read_back", "write_delimited", "write_options",
     "LoadReport", "conform_to_table", "copy_table", "insert_if_absent",
 ]
