@@ -459,11 +459,20 @@ def collection_tables(spark: SparkSession, folder: str, dataset: str) -> Dataset
     return build_dataset(spark, make_config(dataset), make_inputs(spark, folder, dataset), strict=True)
 
 
+def family_tables(spark: SparkSession, folder: str, family: str) -> DatasetResult:
+    """Lazy core and media of a whole family ("zoology" or "cryptogams") in one pass."""
+    if family == "zoology":
+        return build_dataset(spark, zoology_config(None), zoology_family_inputs(spark, folder), strict=True)
+    if family == "cryptogams":
+        return build_dataset(spark, cryptogam_config(None), cryptogam_family_inputs(spark, folder), strict=True)
+    raise KeyError(family)
+
+
 def published_core(spark: SparkSession, folder: str, datasets: tuple[str, ...]) -> DataFrame:
     """Union of the published core fields of several collections of one family."""
-    parts = [
-        collection_tables(spark, folder, d).core.select(*FIELDS[d]) for d in datasets
-    ]
+    if tuple(datasets) == ZOOLOGY:
+        return family_tables(spark, folder, "zoology").core.select(*ZOOLOGY_FIELDS)
+    parts = [collection_tables(spark, folder, d).core.select(*FIELDS[d]) for d in datasets]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

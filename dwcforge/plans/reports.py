@@ -42,14 +42,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def zoology_core(spark: SparkSession, folder: str) -> DataFrame:
     """Published core rows of the four zoology collections, with ``collection`` and ``line_no``."""
-    return _union(
-        [
-            C.collection_tables(spark, folder, c).core.select(
-                F.lit(c).alias("collection"), "line_no", *C.ZOOLOGY_FIELDS
-            )
-            for c in C.ZOOLOGY
-        ]
-    )
+    core = C.family_tables(spark, folder, "zoology").core
+    return core.select(F.col("collectionCode").alias("collection"), "line_no", *C.ZOOLOGY_FIELDS)
 
 
 def first_per_key(df: DataFrame, key: str = "occurrenceID", order: str = "line_no") -> DataFrame:
@@ -286,15 +280,19 @@ ALL_DATASETS = C.ZOOLOGY + C.BIRDS_MAMMALS + ("animals", "plants") + C.CRYPTOGAM
 
 
 def all_collections_core(spark: SparkSession, folder: str) -> DataFrame:
-    """Union of every collection's published core: collection, occurrenceID, catalogNumber, eventDate."""
-    return _union(
-        [
-            C.collection_tables(spark, folder, d).core.select(
-                F.lit(d).alias("collection"), "occurrenceID", "catalogNumber", "eventDate"
-            )
-            for d in ALL_DATASETS
-        ]
-    )
+    """Union of every collection's published core: collection, occurrenceID, catalogNumber, eventDate.
+
+    Zoology and cryptogams are built as families (one pass each); the others
+    one dataset at a time.
+    """
+    fields = ["occurrenceID", "catalogNumber", "eventDate"]
+    parts = [
+        C.family_tables(spark, folder, family).core.select(F.col("collectionCode").alias("collection"), *fields)
+        for family in ("zoology", "cryptogams")
+    ]
+    for d in C.BIRDS_MAMMALS + ("animals", "plants", "vascular", "pollen"):
+        parts.append(C.collection_tables(spark, folder, d).core.select(F.lit(d).alias("collection"), *fields))
+    return _union(parts)
 
 
 def publish_all_collections_job(spark: SparkSession, folder: str) -> DataFrame:
