@@ -462,3 +462,83 @@ SELECT cols.c AS dataset, coalesce(ok, false) AS archived,
 FROM cols LEFT JOIN (SELECT dataset, {_metadata_ok_sql()} AS ok FROM dataset_meta) d ON d.dataset = cols.c
 LEFT JOIN kept ON kept.c = cols.c
 """
+
+
+# ---- further curator reports ---------------------------------------------------------
+
+def media_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Image files listed under more than one specimen of a collection.
+
+    An image file belongs to one specimen; a file name keyed to several
+    catalogue numbers points at a mis-keyed image row. Names and numbers are
+    whitespace-cleaned; blank names are ignored. One row per (collection,
+    file) with its number of specimens and of image rows.
+    """
+    img = Tables(spark, folder).zoo_images
+    keyed = img.select(
+        "collection",
+        squash_whitespace(F.col("ImageFileName")).alias("identifier"),
+        F.concat_ws(":", F.lit(C.INSTITUTION), F.col("collection"),
+                    F.coalesce(squash_whitespace(F.col("CatalogNumber")), F.lit("nan"))).alias("occurrenceID"),
+    ).where(F.coalesce(F.col("identifier"), F.lit("")) != "")
+    out = keyed.groupBy("collection", "identifier").agg(
+        F.count_distinct("occurrenceID").alias("specimens"), F.count(F.lit(1)).alias("rows")
+    )
+    return out.where(F.col("specimens") > 1)
+
+
+# Name-lookup flags that mark a name as the current one.
+CURRENT_NAME_FLAGS = ("ja", "Ja", "j")
+
+
+def current_name_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cryptogam lines per collection by whether their resolved name is current.
+
+    Lines resolve through the catalogue and the name lookup (null keys match,
+    repeated names multiply, as in publishing). status: 'current' when the
+    name's flag is ja/Ja/j, 'not_current' for another non-blank flag,
+    'unflagged' for a blank flag, 'unresolved' without a name.
+    """
+    t = Tables(spark, folder)
+    joined = O.chained_lookup_join(
+        t.cryptogam_export.select("collection", "katalogID"),
+        [
+            {"source": "katalog", "left_on": "katalogID", "right_on": "katalogID"},
+            {"source": "namn", "left_on": "katalognamnsID", "right_on": "namnID"},
+        ],
+        {
+            "katalog": t.taxon_catalogue.select("katalogID", "katalognamnsID"),
+            "namn": t.taxon_names.select("namnID", "namn", "aktuellt_namn"),
+        },
+    )
+    flag = squash_whitespace(F.col("aktuellt_namn"))
+    status = (
+        F.when(F.col("namn").isNull(), "unresolved")
+        .when(flag.isin(*CURRENT_NAME_FLAGS), "current")
+        .when(F.coalesce(flag, F.lit("")) == "", "unflagged")
+        .otherwise("not_current")
+    )
+    return joined.groupBy("collection", status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+MEDIA_FILE_AUDIT_SQL = f"""
+SELECT collection, identifier, count(DISTINCT occurrenceID) AS specimens, count(*) AS rows FROM (
+  SELECT collection, {_clean_sql('ImageFileName')} AS identifier,
+         'XNM:' || collection || ':' || coalesce({_clean_sql('CatalogNumber')}, 'nan') AS occurrenceID
+  FROM zoo_images)
+WHERE identifier IS NOT NULL AND identifier <> ''
+GROUP BY collection, identifier HAVING count(DISTINCT occurrenceID) > 1
+"""
+
+CURRENT_NAME_REPORT_SQL = f"""
+SELECT c.collection,
+  CASE WHEN n.namn IS NULL THEN 'unresolved'
+       WHEN {_clean_sql('n.aktuellt_namn')} IN ('ja', 'Ja', 'j') THEN 'current'
+       WHEN coalesce({_clean_sql('n.aktuellt_namn')}, '') = '' THEN 'unflagged'
+       ELSE 'not_current' END AS status,
+  count(*) AS rows
+FROM cryptogam_export c
+LEFT JOIN taxon_catalogue t ON c.katalogID IS NOT DISTINCT FROM t.katalogID
+LEFT JOIN taxon_names n ON t.katalognamnsID IS NOT DISTINCT FROM n.namnID
+GROUP BY ALL
+"""
