@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="dwcforge-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("dwcforge-tests")
@@ -20,10 +19,13 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoint"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    from dwcforge.session import checkpoint_root
+
+    # The session's spark.checkpoint.dir if one is set, else a fresh local folder.
+    checkpoint_root(session)
     yield session
 
 
