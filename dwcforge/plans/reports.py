@@ -24,6 +24,7 @@ from ..sinks.archive import ArchiveRefused, check_metadata, part_files, write_ar
 from ..sinks.delimited import read_back, write_delimited
 from ..sources.tables import Tables
 from . import collections as C
+from .published_sql import PUBLISH_ALL_COLLECTIONS_SQL
 from .jobs import (
     EXTENSION_SEMI_JOIN_SQL,
     WS_SQL_CLASS,
