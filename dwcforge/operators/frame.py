@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-Output = list[tuple[str, Column]]
+class Ref:
+    """An unchanged input column, named rather than built as a Column object."""
+
+    __slots__ = ("name",)
+
+    def __init__(self, name: str):
+        self.name = name
+
+
+Output = list[tuple[str, "Column | Ref"]]
 
 
 def quoted(name: str) -> str:
@@ -58,7 +67,8 @@ class Columns:
         return isinstance(self.types[self._index[name]], StringType)
 
     def passthrough(self) -> Output:
-        return [(n, F.col(quoted(t))) for n, t in zip(self.names, self.temp)]
+        """Every column unchanged, in order (as references, built only when needed)."""
+        return [(n, Ref(t)) for n, t in zip(self.names, self.temp)]
 
     def string_names(self) -> list[str]:
         return [n for n, t in zip(self.names, self.types) if isinstance(t, StringType)]
@@ -68,14 +78,30 @@ class Columns:
         return df.toDF(*self.names) if self.exact else df
 
 
+def _as_column(value) -> Column:
+    return F.col(quoted(value.name)) if isinstance(value, Ref) else value
+
+
 def rebuild(df: DataFrame, build: Callable[[Columns], Output]) -> DataFrame:
-    """Project ``df`` to the (name, column) pairs that ``build`` returns."""
+    """Project ``df`` to the (name, column) pairs that ``build`` returns.
+
+    Computed columns are added in one ``withColumns`` call and the result is
+    ordered and named in one ``selectExpr`` call, so a wide table costs two
+    driver round trips rather than two per column.
+    """
     cols = Columns(df)
     out = build(cols)
-    return cols.frame.select(*[c.alias(n) for n, c in out])
+    computed = {f"__out{i}": v for i, (_, v) in enumerate(out) if not isinstance(v, Ref)}
+    if any(k in cols for k in computed):
+        return cols.frame.select(*[_as_column(c).alias(n) for n, c in out])
+    staged = cols.frame.withColumns(computed) if computed else cols.frame
+    exprs = [
+        f"{quoted(v.name if isinstance(v, Ref) else f'__out{i}')} AS {quoted(n)}" for i, (n, v) in enumerate(out)
+    ]
+    return staged.selectExpr(*exprs)
 
 
-def replace_or_append(out: Output, name: str, value: Column) -> Output:
+def replace_or_append(out: Output, name: str, value) -> Output:
     """Replace the column named exactly ``name`` in place, or append it."""
     for i, (n, _) in enumerate(out):
         if n == name:
@@ -96,7 +122,7 @@ def with_exact(df: DataFrame, updates: Callable[[Columns], dict[str, Column]]) -
     out = cols.passthrough()
     for name, value in changes.items():
         replace_or_append(out, name, value)
-    return cols.frame.select(*[c.alias(n) for n, c in out])
+    return cols.frame.select(*[_as_column(c).alias(n) for n, c in out])
 
 
 def with_sql(df: DataFrame, updates: dict[str, str], fallback: Callable[[Columns], dict[str, Column]]) -> DataFrame:
