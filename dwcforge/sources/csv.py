@@ -167,7 +167,9 @@ def read_delimited(
     result = out.select(*data_cols, *extra)
     for name, typ in (dtype or {}).items():
         if name in result.columns:
-            result = result.withColumn(name, F.col(f"`{name}`").cast(typ))
+            # try_cast: text that does not fit the declared type becomes null
+            # instead of failing the job under ANSI mode.
+            result = result.withColumn(name, F.col(f"`{name}`").try_cast(typ))
     return result
 
 
