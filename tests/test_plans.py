@@ -54,3 +54,15 @@ def test_forward_fill_has_no_unpartitioned_window_over_rows(spark, tiny):
 def test_chained_recipe_plan_stays_small(spark, tiny):
     core = C.collection_tables(spark, tiny, "fish").core.where(F.col("country") == "Sweden")
     assert len(_optimized(core)) < 200_000
+
+
+def test_wide_pipelines_compile_without_fallback(spark, tiny):
+    """With fallback off, a generated-code failure (e.g. a method over 64 KB) raises instead."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for dataset in ("vascular", "pollen", "animals", "birds", "algae", "fish"):
+            tables = C.collection_tables(spark, tiny, dataset)
+            tables.core.write.format("noop").mode("overwrite").save()
+            tables.media.write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", "true")
