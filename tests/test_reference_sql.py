@@ -33,17 +33,23 @@ def _pairs():
 PAIRS = _pairs()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """The scale tables and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(small):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(small, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_equals_reference_sql(spark, small, duck, job, sql):
-    df = job(spark, small)
+def test_job_equals_reference_sql(spark, folder, duck, job, sql):
+    df = job(spark, folder)
     got = Counter(tuple(r) for r in df.collect())
     result = duck.sql(sql)
     assert list(result.columns) == df.columns
