@@ -73,6 +73,8 @@ def read_source(spark: SparkSession, source: Mapping) -> DataFrame:
         sep=ex.get("delimiter", ","),
         encoding=ex.get("encoding", "utf-8"),
         dtype={k: v for k, v in (ex.get("dtype") or {}).items() if v not in ("str", "string", str)},
+        file_col=ex.get("file_col"),
+        record_col=ex.get("record_col"),
         skip_rows=int(ex.get("skiprows") or 0),
         n_rows=ex.get("nrows"),
         order_col=ex.get("order_col"),

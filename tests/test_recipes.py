@@ -98,3 +98,38 @@ def test_load_errors_propagate(spark, scratch):
     incoming = spark.createDataFrame([("a", 1)], "occurrenceID string, line_no long")
     with pytest.raises(Exception):
         insert_if_absent(spark, incoming, os.path.join(scratch, "no_such_table"), "occurrenceID", "line_no")
+
+
+def test_dataset_from_delimited_exports_end_to_end(spark, scratch):
+    """Two export files (one Latin-1, different headers) read, cleaned, de-duplicated and written."""
+    a = os.path.join(scratch, "a.csv")
+    b = os.path.join(scratch, "b.csv")
+    with open(a, "wb") as fh:
+        fh.write('catalogNumber;year;month;day;country\n 7 ;1987.0;3;00;Unknown\n8;1990;;;Sverige\n'.encode("utf-8"))
+    with open(b, "wb") as fh:
+        fh.write("country;catalogNumber;year\nÖland;7;1999\n;9;NA\n".encode("iso-8859-1"))  # NA reads as null
+    out = os.path.join(scratch, "published")
+    config = {
+        "occurrence": {
+            "extract": {"srcFilePath": [a, b], "delimiter": ";", "encoding": ["utf8", "latin1"],
+                        "order_col": "line_order"},
+            "defaults": {"institutionCode": "XNM", "collectionCode": "test"},
+            "order_by": "line_order",
+            "transformations": [
+                {"function": "clean_whitespace", "params": {}},
+                {"function": "generate_occ_id_triplet", "params": {}},
+                {"function": "trim_value", "params": {"column": "day", "value": "00"}},
+                {"function": "replace_values", "params": {"columns_to_replace": ["country"], "to_replace": "Unknown"}},
+                {"function": "create_date", "params": {"col_year": "year", "col_month": "month", "col_day": "day",
+                                                       "col_date": "eventDate"}},
+                {"function": "drop_duplicate_rows", "params": {}},
+            ],
+            "load": {"database_table_pk_column": "occurrenceID", "write_to_file": True, "targetFilePath": out,
+                     "dwc_fields": ["occurrenceID", "eventDate", "country"]},
+        },
+    }
+    result = publish_dataset(spark, config)
+    from dwcforge.sinks import read_back
+
+    got = rows(read_back(spark, result.files["occurrence"]))
+    assert got == [("XNM:test:7", "1987-03", ""), ("XNM:test:8", "1990", "Sverige"), ("XNM:test:9", "", "")]
