@@ -543,3 +543,39 @@ LEFT JOIN taxon_catalogue t ON c.katalogID IS NOT DISTINCT FROM t.katalogID
 LEFT JOIN taxon_names n ON t.katalognamnsID IS NOT DISTINCT FROM n.namnID
 GROUP BY ALL
 """
+
+
+# Coordinate text columns whose tokens the DMS cleaner is applied to.
+COORDINATE_SOURCES = (("fossil_export", "Latitude"), ("fossil_export", "Longitude"))
+
+# A token the DMS cleaner rewrites: degrees, '°', minutes, "'", seconds, one or two "'", hemisphere.
+DMS_TOKEN = r"^[0-9]+°[0-9]*'[0-9]*''?[NSEW]"
+
+
+def coordinate_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinate tokens that are not DMS, per source column, with counts.
+
+    Each text is split on whitespace inside its task (a generator, not a
+    join); tokens that the DMS cleaner would keep unchanged because they do
+    not start like a DMS coordinate are counted, to show which notations the
+    cleaner does not cover yet.
+    """
+    t = Tables(spark, folder)
+    parts = []
+    for table, column in COORDINATE_SOURCES:
+        tokens = t.get(table).select(
+            F.lit(f"{table}.{column}").alias("source"),
+            F.explode(F.split(squash_whitespace(F.col(column)), " ")).alias("token"),
+        )
+        parts.append(tokens)
+    tokens = _union(parts).where((F.col("token") != "") & ~F.col("token").rlike(DMS_TOKEN))
+    return tokens.groupBy("source", "token").agg(F.count(F.lit(1)).alias("rows"))
+
+
+COORDINATE_TEXT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}.{column}' AS source, token, count(*) AS rows FROM (
+  SELECT unnest(string_split({_clean_sql(column)}, ' ')) AS token FROM {table})
+WHERE token <> '' AND NOT regexp_matches(token, '{DMS_TOKEN.replace("'", "''")}')
+GROUP BY token"""
+    for table, column in COORDINATE_SOURCES
+)
