@@ -29,8 +29,12 @@ _FRACTION = "[.SSSSSSSSS]"
 _INVISIBLE = "[\u00a0\u200b\ufeff]"
 
 
-def _parse_instant(text: Column) -> Column:
-    """Parse cleaned text to an instant (zone-aware timestamp), or null."""
+def _parse_instant(text: Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """Parse cleaned text to an instant (zone-aware timestamp), or null.
+
+    ``extra_formats`` are Spark datetime patterns without an offset, tried in
+    order (as UTC) on text that matches none of the built-in shapes.
+    """
     utc = F.concat(text, F.lit("+00:00"))
 
     def parse(value: Column, pattern: str) -> Column:
@@ -53,6 +57,8 @@ def _parse_instant(text: Column) -> Column:
     out = F.when(branches[0][0], branches[0][1])
     for cond, value in branches[1:]:
         out = out.when(cond, value)
+    if extra_formats:
+        out = out.otherwise(F.coalesce(*[parse(utc, f + "XXX") for f in extra_formats]))
     return out
 
 
@@ -64,12 +70,16 @@ def instant_to_utc_text(instant: Column) -> Column:
     return F.date_format(wall, ISO_UTC_MILLIS)
 
 
-def normalize_timestamp_text(c: Column) -> Column:
-    """Recognised dates become ISO UTC text; blank gives ''; other text stays as it came."""
+def normalize_timestamp_text(c: Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """Recognised dates become ISO UTC text; blank gives ''; other text stays as it came.
+
+    ``extra_formats`` adds explicit patterns (e.g. ``"d/M/yyyy"``) for
+    notations outside the built-in shapes; each value is parsed on its own.
+    """
     raw = c.cast("string")
     trimmed = F.regexp_replace(raw, WS + r"+\z|\A" + WS + "+", "")
     cleaned = F.regexp_replace(trimmed, _INVISIBLE, "")
-    parsed = _parse_instant(cleaned)
+    parsed = _parse_instant(cleaned, tuple(extra_formats))
     return (
         F.when(raw.isNull() | (trimmed == ""), F.lit(""))
         .when(parsed.isNotNull(), instant_to_utc_text(parsed))

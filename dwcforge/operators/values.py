@@ -106,12 +106,15 @@ def partial_date(df: DataFrame, year: str, month: str, day: str, target: str = "
     return with_exact(step, upd).drop(*parts)
 
 
-def normalize_timestamp(df: DataFrame, column: str) -> DataFrame:
-    """Rewrite recognised date/time text to ISO UTC milliseconds; keep other text as it came."""
+def normalize_timestamp(df: DataFrame, column: str, extra_formats: tuple[str, ...] = ()) -> DataFrame:
+    """Rewrite recognised date/time text to ISO UTC milliseconds; keep other text as it came.
+
+    ``extra_formats`` adds explicit Spark datetime patterns for other notations.
+    """
     if column not in df.columns:
         log.warning("normalize_timestamp: column %r absent, step skipped", column)
         return df
-    return with_exact(df, lambda c: {column: normalize_timestamp_text(c[column])})
+    return with_exact(df, lambda c: {column: normalize_timestamp_text(c[column], tuple(extra_formats))})
 
 
 def dms_coordinates(

@@ -104,7 +104,9 @@ def _steps() -> dict[str, Callable[..., DataFrame]]:
         "clean_column_sex": lambda df, r, **p: O.standardize_sex(df),
         "clean_column_lifestage": lambda df, r, **p: O.standardize_life_stage(df),
         "split_and_explode": _split_and_explode,
-        "convert_date_columns": lambda df, r, date_column: O.normalize_timestamp(df, date_column),
+        "convert_date_columns": lambda df, r, date_column, extra_formats=(): O.normalize_timestamp(
+            df, date_column, tuple(extra_formats)
+        ),
     }
     # The same steps under this package's operator names.
     s.update(

@@ -109,3 +109,9 @@ def test_dms_tokens_are_regularised(spark):
     values = ["59°'''N 18°3'5'E", "59°'15''N", "59°20'''N", "59°20'N", None, "  59°20'15''Nxx  foo"]
     got = _one(spark, values, regular_dms_text)
     assert got == ["59°N 18°3'5''E", "59°N", "59°20'N", "59°20'N", "", "59°20'15''N foo"]
+
+
+def test_extra_formats_are_tried_for_other_notations(spark):
+    values = ["09/08/2023", "31/02/2023", "2024-03", "junk"]
+    got = _one(spark, values, lambda c: normalize_timestamp_text(c, ("d/M/yyyy",)))
+    assert got == ["2023-08-09T00:00:00.000Z", "31/02/2023", "2024-03-01T00:00:00.000Z", "junk"]
