@@ -7,7 +7,9 @@ block (delimited files) or taken from ``inputs`` (any DataFrame, for example a
 Parquet table). Sink switches live in each source's ``load`` block:
 
 ``write_to_file``  ``targetFilePath``, ``delimiter`` (tab), ``encoding``
-``write_to_db``    ``table_path`` of the stored table, ``database_table_pk_column``
+``write_to_db``    ``table_path`` of a Parquet table folder, or ``jdbc_url`` and
+                   ``database_table`` (with ``jdbc_properties``, ``batch_size``);
+                   ``database_table_pk_column``
 ``write_to_dwca``  ``dwcaPath`` (core load block only)
 
 A config with ``dataset_column`` publishes several datasets in one run: that
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import operators as O
 from ..sinks.archive import ArchiveRefused, write_archive, write_archives
 from ..sinks.delimited import write_delimited
-from ..sinks.table import LoadReport, insert_if_absent
+from ..sinks.table import JdbcTable, LoadReport, ParquetTable, insert_if_absent
 from ..sources.csv import read_delimited
 from .recipe import Step, apply_recipe
 
@@ -86,9 +88,10 @@ def check_sink_settings(config: Mapping) -> None:
     for name in ("occurrence", "multimedia"):
         load = (config.get(name) or {}).get("load") or {}
         if load.get("write_to_db"):
-            for k in ("table_path", "database_table_pk_column"):
-                if not load.get(k):
-                    raise ValueError(f"{name}.load.{k} is required when write_to_db is on")
+            if not load.get("database_table_pk_column"):
+                raise ValueError(f"{name}.load.database_table_pk_column is required when write_to_db is on")
+            if not (load.get("table_path") or (load.get("jdbc_url") and load.get("database_table"))):
+                raise ValueError(f"{name}.load needs table_path, or jdbc_url and database_table, for write_to_db")
     core_load = (config.get("occurrence") or {}).get("load") or {}
     if core_load.get("write_to_dwca") and not core_load.get("dwcaPath"):
         log.error("write_to_dwca is on but dwcaPath is not set; no archive will be written")
@@ -167,8 +170,13 @@ def publish_dataset(
             result.files[n] = path
         if load.get("write_to_db"):
             order = load.get("order_by") or (config.get(n) or {}).get("order_by")
+            target = (
+                JdbcTable(spark, load["jdbc_url"], load["database_table"], load.get("jdbc_properties"),
+                          int(load.get("batch_size", 1000)))
+                if load.get("jdbc_url") else ParquetTable(spark, load["table_path"])
+            )
             result.loads[n] = insert_if_absent(
-                spark, df, load["table_path"], load["database_table_pk_column"], order or load["database_table_pk_column"]
+                spark, df, target, load["database_table_pk_column"], order or load["database_table_pk_column"]
             )
     core_load = loads["occurrence"]
     order = (config.get("occurrence") or {}).get("order_by")

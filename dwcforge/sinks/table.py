@@ -59,29 +59,73 @@ class LoadReport:
     inserted: int
 
 
+class ParquetTable:
+    """A stored table kept as a Parquet folder that is only appended to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def keys(self, key: str) -> DataFrame:
+        return self.read().select(F.col(quoted(key)).alias("__k"))
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path)
+
+
+class JdbcTable:
+    """A stored table in a database reached over JDBC (for example MySQL).
+
+    Only the key column is read back; rows are appended with ``write.jdbc`` in
+    batches of ``batch_size`` statements per round trip. Give the table a
+    unique key on the same column so the database also refuses duplicates.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                 batch_size: int = 1000):
+        self.spark, self.url, self.table = spark, url, table
+        self.properties = dict(properties or {})
+        self.batch_size = batch_size
+
+    def read(self) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
+
+    def keys(self, key: str) -> DataFrame:
+        query = f"(SELECT {key} AS __k FROM {self.table}) stored_keys"
+        return self.spark.read.jdbc(self.url, query, properties=self.properties)
+
+    def append(self, rows: DataFrame) -> None:
+        props = {**self.properties, "batchsize": str(self.batch_size)}
+        rows.write.jdbc(self.url, self.table, mode="append", properties=props)
+
+
 def insert_if_absent(
     spark: SparkSession,
     incoming: DataFrame,
-    table_path: str,
+    table: str | ParquetTable | JdbcTable,
     key: str,
     order: str | Sequence[str],
 ) -> LoadReport:
     """Append to the stored table the first incoming row of each key not stored yet.
 
+    ``table`` is a Parquet folder path or a ``ParquetTable`` / ``JdbcTable``.
     Stored rows are never changed. Keys compare exactly; null keys are not
     loaded. Incoming columns the table lacks are dropped and table columns the
     rows lack are null. Two jobs run: one materialises the rows to add with a
     reliable checkpoint while observing the key audit (rows in, distinct keys,
     null keys), the other appends them.
     """
-    stored = spark.read.parquet(table_path)
+    target = ParquetTable(spark, table) if isinstance(table, str) else table
+    stored = target.read()
     k = F.col(quoted(key))
     seen_in, seen_keys = Observation("load_rows_in"), Observation("load_distinct_keys")
     counted = incoming.observe(seen_in, F.count(F.lit(1)).alias("rows"), F.count_if(k.isNull()).alias("null_keys"))
     firsts = drop_duplicate_rows(counted, key, order)
     firsts = firsts.observe(seen_keys, F.count_if(k.isNotNull()).alias("keys")).where(k.isNotNull())
     shaped = _shape_like(firsts, stored.schema)
-    absent = shaped.join(stored.select(k.alias("__k")), k == F.col("__k"), "left_anti")
+    absent = shaped.join(target.keys(key), k == F.col("__k"), "left_anti")
     checkpoint_root(spark)
     # The anti-join reads the table being appended to: materialise it first.
     frozen = absent.checkpoint(eager=True)
@@ -89,12 +133,12 @@ def insert_if_absent(
     distinct = int(seen_keys.get["keys"])
     log.info(
         "load %s: %d rows in, %d distinct keys, %d duplicates (%d null keys)",
-        table_path, rows_in, distinct, rows_in - distinct, int(seen_in.get["null_keys"]),
+        table, rows_in, distinct, rows_in - distinct, int(seen_in.get["null_keys"]),
     )
     inserted_obs = Observation("load_inserted")
-    frozen.observe(inserted_obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(table_path)
+    target.append(frozen.observe(inserted_obs, F.count(F.lit(1)).alias("n")))
     inserted = int(inserted_obs.get["n"])
-    log.info("load %s: %d rows inserted", table_path, inserted)
+    log.info("load %s: %d rows inserted", table, inserted)
     return LoadReport(rows_in, distinct, rows_in - distinct, inserted)
 
 
