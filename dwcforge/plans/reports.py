@@ -18,13 +18,12 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from .. import operators as O
 from ..functions.dates import date_part, date_precision, normalize_timestamp_text
 from ..functions.text import squash_whitespace, strip_token
-from ..functions.vocabulary import LIFE_STAGE_VOCABULARY, SEX_VOCABULARY
 from ..session import work_folder
 from ..sinks.archive import ArchiveRefused, check_metadata, part_files, write_archives, write_descriptors
 from ..sinks.delimited import read_back, write_delimited
 from ..sources.tables import Tables
 from . import collections as C
-from .published_sql import PUBLISH_ALL_COLLECTIONS_SQL
+from .published_sql import PUBLISH_ALL_COLLECTIONS_SQL  # states what publish_all_collections_job returns
 from .jobs import (
     EXTENSION_SEMI_JOIN_SQL,
     WS_SQL_CLASS,
