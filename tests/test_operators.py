@@ -154,3 +154,24 @@ def test_split_and_explode(spark):
 def test_empty_extension_keeps_mapped_columns(spark):
     empty = O.ensure_extension(spark, None, ["identifier", "creator"])
     assert empty.columns == ["identifier", "creator", "occurrenceID"] and empty.count() == 0
+
+
+def test_operators_on_names_that_differ_only_in_case(spark):
+    df = spark.createDataFrame(
+        [(" a  b ", "T1", "x", "y", "1", 1), (None, "t2", "Africa", "", None, 2)],
+        "Type string, type string, Identifier string, identifier string, catalogNumber string, line_no long",
+    )
+    cleaned = O.clean_whitespace(df)
+    assert cleaned.columns == df.columns and cleaned.collect()[0][0] == "a b"
+    ids = O.occurrence_id(
+        O.constant_columns(cleaned, {"institutionCode": "I", "collectionCode": "C"}), target="occurrenceID"
+    )
+    assert ids.columns[0] == "occurrenceID" and "Type" in ids.columns and "type" in ids.columns
+    moved = O.move_entities(ids, "Identifier", "identifier", ["Africa"])
+    got = {r[moved.columns.index("line_no")]: (r[moved.columns.index("Identifier")], r[moved.columns.index("identifier")])
+           for r in moved.collect()}
+    assert got == {1: ("x", "y"), 2: ("", "Africa")}
+    firsts = O.drop_duplicate_rows(moved, "catalogNumber", "line_no")
+    assert sorted(r[firsts.columns.index("line_no")] for r in firsts.collect()) == [1, 2]
+    renamed = O.rename_columns(moved, {"type": "kind"})
+    assert "Type" in renamed.columns and "kind" in renamed.columns and "type" not in renamed.columns
