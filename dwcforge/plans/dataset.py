@@ -24,7 +24,6 @@ are persisted once when several sinks read them.
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -206,8 +205,3 @@ def publish_dataset(
         if df.is_cached:
             df.unpersist()
     return result
-
-
-def output_folder(root: str, dataset: str, what: str) -> str:
-    """Conventional sink location for one dataset's output."""
-    return os.path.join(root, dataset, what)
