@@ -102,9 +102,13 @@ def build_dataset(
     inputs: Mapping[str, DataFrame] | None = None,
     custom_steps: Mapping[str, Step] | None = None,
     strict: bool = False,
+    counter: O.StepCounter | None = None,
 ) -> DatasetResult:
     """The lazy core and media tables of a dataset, without running any sink.
 
+    With a ``counter``, every source's rows per step are observed (labelled by
+    source name) and read after a sink has run.
+
     A source that fails while its plan is built becomes absent (with a
     warning), unless ``strict``; an absent core is an error.
     """
@@ -117,7 +121,7 @@ def build_dataset(
             continue
         try:
             raw = inputs[name] if name in inputs else read_source(spark, src)
-            sources[name] = apply_recipe(raw, src, custom_steps, strict)
+            sources[name] = apply_recipe(raw, src, custom_steps, strict, counter, name)
         except Exception:
             if strict:
                 raise

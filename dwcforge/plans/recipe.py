@@ -149,16 +149,24 @@ def apply_recipe(
     recipe: Mapping,
     custom_steps: Mapping[str, Step] | None = None,
     strict: bool = False,
+    counter: O.StepCounter | None = None,
+    label: str = "",
 ) -> DataFrame:
     """Renames, then constants, then each named step in order.
 
     An unknown step name is skipped with a warning, or raises with ``strict``.
-    Custom steps are called as ``f(df, **params)``.
+    Custom steps are called as ``f(df, **params)``. With a ``counter``, the
+    rows read and the rows after each step are observed (named
+    ``label:read``, ``label:1:step_name``, ...) and become available once a
+    sink has run the plan; no extra pass over the data is made.
     """
+    prefix = f"{label}:" if label else ""
+    if counter is not None:
+        df = counter.count(df, prefix + "read")
     out = O.rename_columns(df, recipe.get("mapping") or {})
     out = _constants(out, recipe.get("defaults") or {})
     custom = dict(custom_steps or {})
-    for step in recipe.get("transformations") or []:
+    for number, step in enumerate(recipe.get("transformations") or [], start=1):
         name = step.get("function")
         params = dict(step.get("params") or {})
         if name in custom:
@@ -169,4 +177,7 @@ def apply_recipe(
             raise KeyError(f"unknown recipe step {name!r}")
         else:
             log.warning("recipe step %r unknown, skipped", name)
+            continue
+        if counter is not None:
+            out = counter.count(out, f"{prefix}{number}:{name}")
     return out

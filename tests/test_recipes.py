@@ -133,3 +133,18 @@ def test_dataset_from_delimited_exports_end_to_end(spark, scratch):
 
     got = rows(read_back(spark, result.files["occurrence"]))
     assert got == [("XNM:test:7", "1987-03", ""), ("XNM:test:8", "1990", "Sverige"), ("XNM:test:9", "", "")]
+
+
+def test_step_counts_are_observed_by_the_writing_job(spark, scratch):
+    counter = O.StepCounter()
+    recipe = {
+        "transformations": [
+            {"function": "clean_whitespace", "params": {}},
+            {"function": "drop_empty_rows", "params": {"column_to_check": "catalogNumber"}},
+        ]
+    }
+    out = apply_recipe(_specimens(spark), recipe, counter=counter, label="occurrence")
+    out.write.mode("overwrite").parquet(os.path.join(scratch, "counted"))
+    assert counter.results() == [
+        ("occurrence:read", 3), ("occurrence:1:clean_whitespace", 3), ("occurrence:2:drop_empty_rows", 2)
+    ]
