@@ -82,6 +82,45 @@ def _number_records(df: DataFrame) -> DataFrame:
     return joined.withColumn("__record", record.cast("long")).drop("__first", "__before")
 
 
+def _read_skipping_lines(
+    spark: SparkSession, entry: str, sep: str, encoding: str, skip: Sequence[int], idx: int
+) -> DataFrame:
+    """Line-level read of one file that drops the listed 0-based physical lines.
+
+    The first line left is the header; each later line is one record, parsed
+    with ``from_csv`` (quoted line breaks are not supported in this mode).
+    """
+    raw = spark.read.options(sep="\u0000", quote="\u0000", header=False, encoding=java_encoding(encoding))
+    lines = raw.schema("line string").csv(entry).select(
+        "line",
+        F.col("_metadata.file_path").alias("__path"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__mono"),
+    )
+    numbered = _number_records(lines).where(~(F.col("__record") - 1).isin(*list(skip)))
+    first = numbered.orderBy("__record").select("line", "__record").first()
+    if first is None:
+        raise ValueError(f"{entry}: no header line left after skipping")
+    header_line = first["__record"]
+    names = next(_csv.reader(io.StringIO(first["line"] or ""), delimiter=sep))
+    schema = ", ".join(f"`{n}` STRING" for n in names)
+    later = sorted(s + 1 for s in skip if s + 1 > header_line)
+    skipped_before = F.aggregate(
+        F.array(*[F.lit(v) for v in later]) if later else F.array().cast("array<long>"),
+        F.lit(0),
+        lambda acc, v: acc + F.when(v < F.col("__record"), 1).otherwise(0),
+    )
+    data = numbered.where(F.col("__record") > header_line).select(
+        F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'}).alias("__row"),
+        F.lit(idx).alias("__entry"),
+        "__path",
+        "__block",
+        "__mono",
+        (F.col("__record") - F.lit(header_line) - skipped_before).cast("long").alias("__record"),
+    )
+    return data.select(*[F.col(f"__row.`{n}`").alias(n) for n in names], "__entry", "__path", "__block", "__mono", "__record")
+
+
 def read_delimited(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -89,7 +128,7 @@ def read_delimited(
     encoding: str | Sequence[str] = "utf-8",
     dtype: Mapping[str, str] | None = None,
     multi_line: bool = True,
-    skip_rows: int = 0,
+    skip_rows: int | Sequence[int] = 0,
     n_rows: int | None = None,
     file_col: str | None = None,
     record_col: str | None = None,
@@ -101,7 +140,8 @@ def read_delimited(
     Parameters follow the export recipes: ``sep``, ``encoding`` (``utf8`` and
     ``latin1`` are accepted; one name, or one per list entry), ``dtype`` (column -> Spark type for declared
     columns; everything else stays a string), ``skip_rows`` (lines before the
-    header, per file), ``n_rows`` (data records kept per file). ``multi_line``
+    header, per file; or a list of 0-based physical line numbers to drop, read
+    line by line), ``n_rows`` (data records kept per file). ``multi_line``
     allows quoted line breaks but makes each file one task; switch it off for
     large files without them. ``file_col``, ``record_col`` and ``order_col``
     name optional columns for the source file, the 1-based record number in its
@@ -113,9 +153,22 @@ def read_delimited(
     encodings = [encoding] * len(entries) if isinstance(encoding, str) else list(encoding)
     if len(encodings) != len(entries):
         raise ValueError("read_delimited: one encoding per path expected")
+    skip_list = None if isinstance(skip_rows, int) else list(skip_rows)
+    if skip_list is not None:
+        skip_rows = 0
     need_numbers = bool(record_col or n_rows is not None or skip_rows)
     frames: list[DataFrame] = []
     for idx, (entry, encoding) in enumerate(zip(entries, encodings)):
+        if skip_list is not None:
+            tagged = _read_skipping_lines(spark, entry, sep, encoding, skip_list, idx)
+            tagged = tagged.select(
+                *[F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c)
+                  if not c.startswith("__") else F.col(c) for c in tagged.columns]
+            )
+            if n_rows is not None:
+                tagged = tagged.where(F.col("__record") <= F.lit(n_rows))
+            frames.append(tagged)
+            continue
         if skip_rows:
             names = _header_after_skip(spark, entry, sep, encoding, skip_rows)
             df = _reader(spark, sep, encoding, multi_line, header=False).schema(_string_schema(names)).csv(entry)
