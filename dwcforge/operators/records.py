@@ -93,7 +93,7 @@ def ordered_string_agg(
 
 
 def forward_fill(
-    df: DataFrame, column: str, order: str, bucket_rows: int = DEFAULT_FILL_BUCKET
+    df: DataFrame, column: str, order: str, bucket_rows: int = DEFAULT_FILL_BUCKET, collapse_copies: bool = False
 ) -> DataFrame:
     """Carry the last non-null value of ``column`` down the whole table in ``order``.
 
@@ -101,7 +101,22 @@ def forward_fill(
     ``floor(order / bucket_rows)`` and filled inside each bucket; each bucket's
     last non-null value is carried across buckets on a table of one row per
     bucket, and joined back. No step runs the whole table through one task.
+
+    Rows sharing an order value must be copies (equal ``column``). When one
+    order value may have very many copies, ``collapse_copies`` fills one row
+    per distinct (order, value) -- copies collapse map-side -- and joins the
+    filled value back on the order column, where AQE splits a hot value.
     """
+    if collapse_copies:
+        c = Columns(df)
+        require(c, [column, order], KeyError, "forward_fill")
+        distinct = c.frame.select(c[order].alias("__o"), c[column].alias("__v")).distinct()
+        filled = forward_fill(distinct, "__v", "__o", bucket_rows).withColumnRenamed("__v", "__filled")
+        joined = c.frame.join(filled, c[order] == F.col("__o"), "left")
+        out = [
+            (F.col("__filled") if n == column else F.col(quoted(t))).alias(n) for n, t in zip(c.names, c.temp)
+        ]
+        return joined.select(*out)
     cols = Columns(df)
     require(cols, [column, order], KeyError, "forward_fill")
     v, o = cols[column], cols[order]

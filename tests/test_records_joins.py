@@ -94,3 +94,17 @@ def test_approximate_audit_is_close(spark):
     assert r.total_rows == 50000 and abs(r.distinct_keys_est - 20000) <= 20000 * 0.05
     prof = {x.column: x for x in O.approx_value_profile(df).collect()}
     assert prof["k"].rows == 50000 and prof["k"].null_rows == 0
+
+
+def test_forward_fill_with_a_hot_group_of_copies(spark):
+    rng = random.Random(5)
+    base = [None, None] + [rng.choice([None, None, f"k{i}"]) for i in range(2, 500)]
+    data = [(i, v) for i, v in enumerate(base)]
+    data += [(250, base[250])] * 2000  # one line delivered many times
+    df = spark.createDataFrame(data, "line_no long, v string").repartition(5)
+    expected = _fill(base)
+    for collapse in (False, True):
+        out = O.forward_fill(df, "v", "line_no", bucket_rows=64, collapse_copies=collapse)
+        got = [tuple(r) for r in out.select("line_no", "v").collect()]
+        assert len(got) == len(data)
+        assert all(v == expected[i] for i, v in got)
