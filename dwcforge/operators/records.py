@@ -2,9 +2,9 @@
 forward fill and continuation-line folding.
 
 Row order is explicit: every operator takes the order column(s), normally the
-export's line number. Grouped results are aggregates with map-side partial
-aggregation (``min_by``), not windows, so a key holding a large share of the
-rows is reduced on every map task before the shuffle instead of landing whole
+export's line number. Every grouped result is reduced on each map task before
+the shuffle (partial aggregation, or a partial window group limit for
+keep-first), so a key holding a large share of the rows does not land whole
 on one reducer.
 """
 
@@ -30,14 +30,21 @@ def _order_expr(cols: Columns, order: str | Sequence[str]) -> Column:
 
 
 def drop_duplicate_rows(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str]) -> DataFrame:
-    """Keep the first row (smallest ``order``) per key; null keys form one group."""
+    """Keep the first row (smallest ``order``) per key; null keys form one group.
+
+    Written as ``row_number() == 1`` over the key, which Spark plans with a
+    partial window group limit: every map task keeps only its first row per
+    key before the shuffle, so a hot key arrives as one row per task, and
+    columns nobody reads later are pruned from the scan.
+    """
     keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, str) else list(order)
     cols = Columns(df)
     require(cols, keys, ValueError, "drop_duplicate_rows")
-    o = _order_expr(cols, order)
-    row = F.struct(*[F.col(quoted(t)).alias(f"c{i}") for i, t in enumerate(cols.temp)])
-    firsts = cols.frame.groupBy(*[cols[k] for k in keys]).agg(F.min_by(row, o).alias("__row"))
-    return firsts.select(*[F.col(f"__row.c{i}").alias(n) for i, n in enumerate(cols.names)])
+    require(cols, orders, KeyError, "order")
+    window = Window.partitionBy(*[cols[k] for k in keys]).orderBy(*[cols[o] for o in orders])
+    ranked = cols.frame.withColumn("__first", F.row_number().over(window))
+    return cols.restore(ranked.where(F.col("__first") == 1).drop("__first"))
 
 
 def group_first_non_null(df: DataFrame, key: str, order: str | Sequence[str]) -> DataFrame:

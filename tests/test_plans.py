@@ -37,10 +37,12 @@ def test_filters_and_projections_reach_the_scan(spark, tiny):
     assert "synonyms" not in read_schema and "locality" not in read_schema
 
 
-def test_keep_first_aggregates_before_the_shuffle(spark, tiny):
+def test_keep_first_reduces_before_the_shuffle_and_prunes_columns(spark, tiny):
     plan = _physical(jobs.drop_duplicate_rows_job(spark, tiny))
+    read_schema = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    assert "Comments" not in read_schema and "Collector" in read_schema
     exchange = plan.index("Exchange")
-    assert re.search(r"(Sort|Hash|ObjectHash)Aggregate", plan[exchange:]), plan
+    assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:], plan
 
 
 def test_forward_fill_has_no_unpartitioned_window_over_rows(spark, tiny):
