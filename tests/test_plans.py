@@ -11,6 +11,7 @@ from dwcforge.plans import collections as C
 from dwcforge.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+CROSS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _physical(df) -> str:
@@ -27,6 +28,7 @@ def test_collection_pipelines_run_without_python_workers(spark, tiny):
         for df in (tables.core, tables.media):
             plan = _physical(df)
             assert not any(node in plan for node in PYTHON_NODES), dataset
+            assert not any(node in plan for node in CROSS_JOINS), dataset
 
 
 def test_filters_and_projections_reach_the_scan(spark, tiny):
