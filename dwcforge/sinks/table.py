@@ -65,6 +65,9 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def __repr__(self) -> str:
+        return f"ParquetTable({self.path})"
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
@@ -89,6 +92,9 @@ class JdbcTable:
         self.properties = dict(properties or {})
         self.batch_size = batch_size
 
+    def __repr__(self) -> str:
+        return f"JdbcTable({self.table})"
+
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 
@@ -132,13 +138,13 @@ def insert_if_absent(
     rows_in = int(seen_in.get["rows"])
     distinct = int(seen_keys.get["keys"])
     log.info(
-        "load %s: %d rows in, %d distinct keys, %d duplicates (%d null keys)",
-        table, rows_in, distinct, rows_in - distinct, int(seen_in.get["null_keys"]),
+        "load %r: %d rows in, %d distinct keys, %d duplicates (%d null keys)",
+        target, rows_in, distinct, rows_in - distinct, int(seen_in.get["null_keys"]),
     )
     inserted_obs = Observation("load_inserted")
     target.append(frozen.observe(inserted_obs, F.count(F.lit(1)).alias("n")))
     inserted = int(inserted_obs.get["n"])
-    log.info("load %s: %d rows inserted", table, inserted)
+    log.info("load %r: %d rows inserted", target, inserted)
     return LoadReport(rows_in, distinct, rows_in - distinct, inserted)
 
 
