@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwcforge.sources import read_table
 
-from . import bpe, decontamination, sharding, simhash, token_files
+from . import bpe, decontamination, sharding, simhash, token_files, vectors
 
 
 def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +58,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to others of its label, and its near-duplicate group."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))

@@ -15,7 +15,7 @@ def compare_in_shards(
     rows: DataFrame,
     keys: list[str],
     identity: str,
-    compare: Callable[[pa.Table, "object"], pa.RecordBatch],
+    compare: Callable[[pa.Table], pa.RecordBatch],
     schema: str,
     limit: int = SHARD_ROWS,
 ) -> DataFrame:
@@ -24,7 +24,9 @@ def compare_in_shards(
     A key with more than ``limit`` rows is dealt into parts by a hash of
     ``identity``, and each two parts meet in a task of their own, so a task holds
     about two parts and no pair is left out. ``compare`` gets the rows of some
-    whole shards, sorted, with the column ``shard`` telling them apart.
+    whole shards, sorted, with the column ``shard`` telling them apart. Rows of
+    one part meet in several shards; those where ``crossing`` is true are there
+    for pairs of different ``part`` only.
     """
     parts = (
         rows.groupBy(*keys).count().filter(F.col("count") > limit)
@@ -35,8 +37,10 @@ def compare_in_shards(
         "explode(transform(sequence(0, coalesce(parts, 1) - 1), x -> array(least(x, part), greatest(x, part))))"
     )
     dealt = (
-        rows.join(parts, keys, "left").withColumn("part", part).select(*rows.columns, pair.alias("pair"))
-        .withColumn("shard", F.xxhash64(*keys, "pair")).drop("pair", *keys)
+        rows.join(parts, keys, "left").withColumn("part", part)
+        .select(*rows.columns, "part", pair.alias("pair"))
+        .withColumn("shard", F.xxhash64(*keys, "pair"))
+        .withColumn("crossing", F.expr("pair[0] <> pair[1]")).drop("pair")
     )
 
     def run(batches):
