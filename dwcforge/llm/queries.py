@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwcforge.sources import read_table
 
-from . import bpe, decontamination, sharding, simhash, token_files, vectors
+from . import bpe, decontamination, secrets, sharding, simhash, token_files, vectors
 
 
 def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,20 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links to others of its label, and its near-duplicate group."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document; a document is a repository and its source the owner."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    found = secrets.find_secrets(docs, repository="doc_id", owner="source")
+    count = {
+        f"n_{kind}": F.expr(f"cast(size(filter(secrets, s -> s.kind = {i})) as bigint)")
+        for i, kind in enumerate(secrets.KINDS)
+    }
+    named = secrets.KINDS.index("opaque")
+    return found.withColumns(count).select(
+        "doc_id", "n_assign", "n_access", "n_hex",
+        F.sha2(secrets.span_list(f"filter(secrets, s -> s.kind < {named})"), 256).alias("base_sha256"),
+        secrets.span_list("secrets").alias("spans"),
+        F.expr("cast(size(filter(secrets, s -> s.live)) as bigint)").alias("n_live"),
+    )
