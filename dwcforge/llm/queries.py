@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwcforge.sources import read_table
 
-from . import bpe, decontamination, secrets, sharding, simhash, token_files, vectors
+from . import bpe, decontamination, personal_data, secrets, sharding, simhash, token_files, vectors
 
 
 def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         secrets.span_list("secrets").alias("spans"),
         F.expr("cast(size(filter(secrets, s -> s.live)) as bigint)").alias("n_live"),
     )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind and the places."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    count = {
+        f"n_{kind}": F.expr(f"cast(size(filter(personal_data, s -> s.kind = {i})) as bigint)")
+        for i, kind in enumerate(personal_data.KINDS)
+    }
+    return found.select("doc_id", "personal_data").withColumns(count).select(
+        "doc_id", *count,
+        F.sha2(personal_data.span_list(f"filter(personal_data, s -> s.kind < {personal_data.ALWAYS})"), 256).alias("base_sha256"),
+        personal_data.span_list("personal_data").alias("spans"),
+    )
