@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from dwcforge.sources import read_table
 
-from . import bpe, decontamination, personal_data, secrets, sharding, simhash, token_files, vectors
+from . import (
+    bpe,
+    decontamination,
+    personal_data,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    vectors,
+)
 
 
 def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +105,20 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.span_list(f"filter(personal_data, s -> s.kind < {personal_data.ALWAYS})"), 256).alias("base_sha256"),
         personal_data.span_list("personal_data").alias("spans"),
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The model of two thirds of the labels; the third whose id has CRC-32 1 modulo 3 is held out."""
+    return toxicity.learn(docs, labels.filter(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
