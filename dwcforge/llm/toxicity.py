@@ -104,15 +104,15 @@ def _content(counts: Counter, size: int) -> list[bytes]:
 def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Model:
     """Dictionaries and calibration from labelled texts; ``toxic_share`` is that of all labels.
 
-    Word beginnings mark toxic text if they are in at least a hundredth of it and
-    eight times as often as in ordinary text; near copies count once.
+    Word beginnings mark toxic text if they are in at least a hundredth of it (and
+    five documents) and eight times as often as in ordinary text; near copies count once.
     """
     bad, good = _without_copies(toxic), _without_copies(ordinary)
     counts = [Counter() for _ in range(2)]
     for count, texts in zip(counts, (bad, good)):
         for words in texts:
             count.update({b for w in words for b in _beginnings(w)})
-    least = max(3, len(bad) / 100)
+    least = max(5, len(bad) / 100)
     marks = {
         b for b, n in counts[0].items()
         if n >= least and log((n + 0.5) / (len(bad) + 1) * (len(good) + 1) / (counts[1][b] + 0.5)) > log(8)
@@ -137,7 +137,7 @@ def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Mode
             count.update({known[w] for w in words if known[w][1] > 1})
     shares = {}
     for cell, n in cells[0].items():
-        a = n / len(bad) * toxic_share
+        a = max(0, n - 3) / len(bad) * toxic_share  # a few documents may be chance
         b = (cells[1][cell] + 0.5) / (len(good) + 1) * (1 - toxic_share)
         shares[cell] = a / (a + b)
     return Model(*pair, shares)
