@@ -17,11 +17,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import add_columns, quoted
+from .common import add_columns, once_per_worker, quoted
 
 #: Contractions, words, numbers and other signs with a space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 300_000
+CACHED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -174,10 +174,10 @@ class BytePairEncoder:
 
 def _with_encoder(docs: DataFrame, source: Column, ranks_path: str, fields: str, work, keep=None) -> DataFrame:
     # A rank file has a fixed size of about a megabyte, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = docs.sparkSession.sparkContext.broadcast([read_ranks(ranks_path)])
 
     def prepare():
-        encoder = BytePairEncoder(shared.value)
+        encoder = once_per_worker(shared, BytePairEncoder)
         return lambda values: work(encoder, values)
 
     return add_columns(docs, source, fields, prepare, keep)

@@ -42,6 +42,17 @@ def without(df: DataFrame, names: list[str]) -> list[str]:
     return [quoted(c) for c in df.columns if c.lower() not in gone]
 
 
+def once_per_worker(shared, make: Callable):
+    """``make`` applied to a broadcast list's one value, kept for the worker's later tasks.
+
+    A Python worker loads a broadcast once, so what is added to the list stays.
+    """
+    box = shared.value
+    if len(box) == 1:
+        box.append(make(box[0]))
+    return box[1]
+
+
 def slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its rows' sizes add up to about SLICE_BYTES; a longer row is alone."""
     ends = np.cumsum(np.asarray(pc.fill_null(sizes, 0)).astype(np.int64))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import quoted, shared_path, slices
+from .common import once_per_worker, quoted, shared_path, slices
 from .words import WordEncoder, default_tokenizer, read_tokenizer
 
 END_ID = 1
@@ -73,7 +73,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     # A tokenizer file has a fixed size of a few megabytes.
-    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path or default_tokenizer()))
+    shared = spark.sparkContext.broadcast([read_tokenizer(tokenizer_path or default_tokenizer())])
     order = ["id", "tie"]
     rows = docs.select(
         F.col(quoted(doc_id)).cast("long").alias("id"),
@@ -85,7 +85,7 @@ def write_tokens(
         from pyspark import TaskContext
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        encoder, part, number = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = once_per_worker(shared, WordEncoder), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u2").tobytes()
         for batch in batches:
             for piece in slices(batch, pa.compute.binary_length(batch.column("text"))):

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 
-import numpy as np
+CACHED = 700_000
 
-CACHED = 300_000
-
-_PLAIN = re.compile(rb"([a-z]+)([.,]?)").fullmatch
+# Small letters up to U+00FF, then ASCII punctuation: two pieces for the model.
+_PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)").fullmatch
+# Byte-level models write the bytes 0xA1 to 0xFF (without 0xAD) as the letters of
+# these numbers, and the other bytes above 0x7E as letters from U+0121 on.
+_LETTERS = {**{i: 0x121 + i - 0x7F for i in range(0x7F, 0xA1)}, 0xAD: 0x143}
 
 
 def default_tokenizer() -> str:
@@ -38,6 +42,7 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the tokenizer has more ids than two bytes hold")
         self.known: dict[bytes, bytes] = {}
+        self.marks = {b"": b""}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian 16-bit numbers; null is an empty text."""
@@ -50,22 +55,31 @@ class WordEncoder:
         return [b"".join(map(known, own)) for own in words]
 
     def _learn(self, new: set[bytes]) -> None:
-        tokenize, marks = self.tokenizer.model.tokenize, {b"": b""}
-        for mark in (".", ","):
-            marks[mark.encode()] = self._pack(self.tokenizer.encode(mark, add_special_tokens=False).ids)
+        tokenize, marks, known = self.tokenizer.model.tokenize, self.marks, self.known
         others = []
         for word in new:
-            # Letters are one piece for the model; a mark after them is another.
-            if plain := _PLAIN(word):
-                ids = [x.id for x in tokenize(plain[1].decode())]
-                self.known[word] = self._pack(ids) + marks[plain[2]]
-            else:
+            plain = _PLAIN(word)
+            if not plain:
                 others.append(word)
+                continue
+            letters, mark = plain.groups()
+            if mark not in marks:
+                marks[mark] = self._pack(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids)
+            ids = known.get(letters)
+            if ids is None:
+                text = letters.decode("latin-1")
+                ids = self._pack([x.id for x in tokenize(text if text.isascii() else text.translate(_LETTERS))])
+                known[letters] = ids
+            if mark:
+                known[word] = ids + marks[mark]
         found = self.tokenizer.encode_batch_fast(
             [w.decode("utf-8", "replace") for w in others], add_special_tokens=False
         )
-        self.known.update((w, self._pack(x.ids)) for w, x in zip(others, found))
+        known.update((w, self._pack(x.ids)) for w, x in zip(others, found))
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
-        return np.array(ids, dtype="<u2").tobytes()
+        packed = array("H", ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
