@@ -109,7 +109,7 @@ def _candidates(docs: DataFrame, text: str) -> DataFrame:
     plain = ", ".join(_spans(whole, k) for k in KINDS[:ALWAYS])
     found = docs.select("*", F.expr(f"concat({plain})").alias("plain spans"), F.expr(_spans(whole, KINDS[-1])).alias("other spans"))
     free = "filter(`other spans`, o -> not exists(`plain spans`, p -> p.start < o.end and o.start < p.end))"
-    return found.withColumn("candidates", F.expr(f"concat(`plain spans`, {free})")).drop("plain spans", "other spans")
+    return found.withColumn("candidate spans", F.expr(f"concat(`plain spans`, {free})")).drop("plain spans", "other spans")
 
 
 def learn(patterns: list[tuple], rounds: int = 30) -> dict[str, float]:
@@ -152,18 +152,18 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Texts are read twice, once to count votes and once to score; only the counts,
     at most some thousand combinations whatever the corpus, reach the driver.
     """
-    single = _candidates(docs.select(quoted(text)), text).select(F.inline("candidates"))
+    single = _candidates(docs.select(quoted(text)), text).select(F.inline("candidate spans"))
     counts = single.groupBy("kind", *_FEATURES).count().collect()
     weights = learn([tuple(r) for r in counts])
     table = F.create_map(*[F.lit(x) for pair in (weights or {"": 0.0}).items() for x in pair])
-    named = " + ".join(f"coalesce(try_element_at(weights, concat_ws(' ', x.kind, '{f}', x.{f})), 0)" for f in _FEATURES)
-    score = f"1 / (1 + exp(-(coalesce(try_element_at(weights, string(x.kind)), 0) + {named})))"
+    named = " + ".join(f"coalesce(try_element_at(`span weights`, concat_ws(' ', x.kind, '{f}', x.{f})), 0)" for f in _FEATURES)
+    score = f"1 / (1 + exp(-(coalesce(try_element_at(`span weights`, string(x.kind)), 0) + {named})))"
     spans = F.expr(f"""
         array_sort(filter(
-          transform(candidates, x -> named_struct('kind', x.kind, 'start', x.start, 'end', x.end, 'score', {score})),
+          transform(`candidate spans`, x -> named_struct('kind', x.kind, 'start', x.start, 'end', x.end, 'score', {score})),
           s -> s.kind < {ALWAYS} or s.score >= {MIN_SCORE}))""")
-    kept = docs.select(*without(docs, ["personal_data", "candidates", "weights"]))
-    return _candidates(kept, text).withColumn("weights", table).withColumn("personal_data", spans).drop("candidates", "weights")
+    kept = docs.select(*without(docs, ["personal_data"]))
+    return _candidates(kept, text).withColumn("span weights", table).withColumn("personal_data", spans).drop("candidate spans", "span weights")
 
 
 def span_list(spans: str) -> Column:
@@ -188,5 +188,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             named_struct('at', s.end, 'pieces', concat(done.pieces, array(
               substring({own}, done.at + 1, s.start - done.at), array({names})[s.kind])))),
           done -> array_join(array_append(done.pieces, substring({own}, done.at + 1)), ''))"""
-    found = find_personal_data(docs, text)
-    return found.withColumn(text, F.expr(f"if(size(personal_data) = 0, {own}, {pieces})")).select(*map(quoted, docs.columns))
+    whole = docs.select(F.struct("*").alias("document row"), F.col(own))
+    new = F.expr(f"if(size(personal_data) = 0, {own}, {pieces})")
+    found = find_personal_data(whole, text).select(F.col("document row").withField(own, new).alias("document row"))
+    return found.select("document row.*")

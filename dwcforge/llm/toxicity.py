@@ -136,10 +136,15 @@ def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Mode
             known.update((w, windows.cell(w)) for w in words if w not in known)
             count.update({known[w] for w in words if known[w][1] > 1})
     shares = {}
-    for cell, n in cells[0].items():
-        a = max(0, n - 3) / len(bad) * toxic_share  # a few documents may be chance
-        b = (cells[1][cell] + 0.5) / (len(good) + 1) * (1 - toxic_share)
-        shares[cell] = a / (a + b)
+    for size, saved in ((n, s) for n in range(1, 13) for s in range(2, 9)):
+        more = [(size, s) for s in range(saved, 9)]
+        # Beyond what any ordinary window saves, an unseen saving is as telling as the best known one.
+        seen = more[:1] if any(cells[1][c] for c in more) else more
+        n = max(cells[0][c] for c in seen)
+        a = max(0, n - 3) / max(1, len(bad)) * toxic_share  # a few documents may be chance
+        b = (cells[1][size, saved] + 0.5) / (len(good) + 1) * (1 - toxic_share)
+        if a:
+            shares[size, saved] = a / (a + b)
     return Model(*pair, shares)
 
 

@@ -25,6 +25,7 @@ BLOCK_DIMENSIONS = 8
 
 _SLACK = 1e-5
 _ROWS = 512
+SHARD_ROWS = 4000
 
 
 def rotation(size: int) -> np.ndarray:
@@ -165,8 +166,10 @@ def near_duplicate_vectors(
             [pa.array(node[told]), pa.array(node[root[told]]), pa.array(links[told].astype(np.int64))], ["a", "b", "links"]
         )
 
+    # A shard of vectors is compared by matrix products, so it can be a large one.
     keys = ["label", "size", "block", "cell"]
-    met = written(compare_in_shards(dealt, keys, "node", compare, "a long, b long, links long"), "vector-links")
+    links = compare_in_shards(dealt, keys, "node", compare, "a long, b long, links long", limit=SHARD_ROWS)
+    met = written(links, "vector-links")
     direct = met.groupBy("a").agg(F.sum("links").alias("links"))
     reached = (
         distinct.join(direct, F.col("node") == F.col("a"), "left").drop("a")
