@@ -29,6 +29,8 @@ from ..functions.text import READ_NULL_TOKENS
 
 log = logging.getLogger(__name__)
 
+_EXTRA = "__extra"
+
 # Encoding names that exports use, mapped to the names Java accepts.
 ENCODING_ALIASES = {"utf8": "utf-8", "utf-8": "utf-8", "latin1": "iso-8859-1", "latin-1": "iso-8859-1"}
 
@@ -52,17 +54,51 @@ def _reader(spark: SparkSession, sep: str, encoding: str, multi_line: bool, head
     )
 
 
-def _string_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(n, StringType(), True) for n in names])
+def _field_schema(count: int) -> StructType:
+    """Fields by position, and one more that only a row with too many values fills."""
+    return StructType([StructField(n, StringType(), True) for n in [*map(_field, range(count)), _EXTRA]])
+
+
+def _field(position: int) -> str:
+    return f"__field{position}"
+
+
+def _physical_lines(spark: SparkSession, entry: str, encoding: str) -> DataFrame:
+    """Every line of a file, blank ones too, as the column ``line``."""
+    text = F.decode(F.col("value").cast("binary"), java_encoding(encoding))
+    return spark.read.text(entry).select(
+        text.alias("line"),
+        F.col("_metadata.file_path").alias("__path"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__mono"),
+    )
+
+
+def _split_header(line: str, sep: str) -> list[str]:
+    return _named(next(_csv.reader(io.StringIO(line.removeprefix("\ufeff")), delimiter=sep)))
+
+
+def _named(values: Sequence[str | None]) -> list[str]:
+    """Header values as column names: exactly as written, but blank or repeated ones made up."""
+    names: list[str] = []
+    for i, value in enumerate(values):
+        name = value or f"_c{i}"
+        names.append(name if name not in names else f"{name}{i}")
+    return names
+
 
+def _header_after_skip(
+    spark: SparkSession, entry: str, sep: str, encoding: str, skip_rows: int
+) -> tuple[list[str], int]:
+    """Header after ``skip_rows`` lines, and how many records the parser sees before it.
 
-def _header_after_skip(spark: SparkSession, entry: str, sep: str, encoding: str, skip_rows: int) -> list[str]:
-    """Header of a file whose first ``skip_rows`` lines come before it."""
-    raw = spark.read.options(sep="\u0000", quote="\u0000", header=False, encoding=java_encoding(encoding))
-    lines = raw.schema("line string").csv(entry).take(skip_rows + 1)
-    if len(lines) <= skip_rows:
-        raise ValueError(f"{entry}: fewer than {skip_rows + 1} lines, no header")
-    return next(_csv.reader(io.StringIO(lines[skip_rows]["line"] or ""), delimiter=sep))
+    Blank lines count as lines but make no record.
+    """
+    lines = [r["line"].rstrip("\r") for r in _physical_lines(spark, entry, encoding).limit(skip_rows + 100).collect()]
+    left = [line for line in lines[skip_rows:] if line]
+    if not left:
+        raise ValueError(f"{entry}: no header after {skip_rows} lines")
+    return _split_header(left[0], sep), sum(line != "" for line in lines[:skip_rows])
 
 
 def _number_records(df: DataFrame) -> DataFrame:
@@ -82,43 +118,33 @@ def _number_records(df: DataFrame) -> DataFrame:
     return joined.withColumn("__record", record.cast("long")).drop("__first", "__before")
 
 
+def _number_in_blocks(df: DataFrame) -> DataFrame:
+    """As ``_number_records``, for rows of which some have been left out since the scan."""
+    inside = Window.partitionBy("__path", "__block").orderBy("__mono")
+    ranked = df.withColumn("__mono", F.row_number().over(inside).cast("long"))
+    return _number_records(ranked).withColumn("__mono", F.col("__record"))
+
+
 def _read_skipping_lines(
-    spark: SparkSession, entry: str, sep: str, encoding: str, skip: Sequence[int], idx: int
-) -> DataFrame:
-    """Line-level read of one file that drops the listed 0-based physical lines.
+    spark: SparkSession, entry: str, sep: str, encoding: str, skip: Sequence[int]
+) -> tuple[list[str], DataFrame]:
+    """Header and records of a file without the listed 0-based physical lines.
 
-    The first line left is the header; each later line is one record, parsed
-    with ``from_csv`` (quoted line breaks are not supported in this mode).
+    The first line left that is not blank is the header; each later one is a
+    record, parsed with ``from_csv`` (no quoted line breaks in this mode).
     """
-    raw = spark.read.options(sep="\u0000", quote="\u0000", header=False, encoding=java_encoding(encoding))
-    lines = raw.schema("line string").csv(entry).select(
-        "line",
-        F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__mono"),
-    )
-    numbered = _number_records(lines).where(~(F.col("__record") - 1).isin(*list(skip)))
-    first = numbered.orderBy("__record").select("line", "__record").first()
+    lines = _number_records(_physical_lines(spark, entry, encoding))
+    lines = lines.where(~(F.col("__record") - 1).isin(*skip)).where("line <> ''").drop("__record")
+    numbered = _number_in_blocks(lines)
+    first = numbered.where("__record = 1").select("line").first()
     if first is None:
         raise ValueError(f"{entry}: no header line left after skipping")
-    header_line = first["__record"]
-    names = next(_csv.reader(io.StringIO(first["line"] or ""), delimiter=sep))
-    schema = ", ".join(f"`{n}` STRING" for n in names)
-    later = sorted(s + 1 for s in skip if s + 1 > header_line)
-    skipped_before = F.aggregate(
-        F.array(*[F.lit(v) for v in later]) if later else F.array().cast("array<long>"),
-        F.lit(0),
-        lambda acc, v: acc + F.when(v < F.col("__record"), 1).otherwise(0),
-    )
-    data = numbered.where(F.col("__record") > header_line).select(
-        F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'}).alias("__row"),
-        F.lit(idx).alias("__entry"),
-        "__path",
-        "__block",
-        "__mono",
-        (F.col("__record") - F.lit(header_line) - skipped_before).cast("long").alias("__record"),
-    )
-    return data.select(*[F.col(f"__row.`{n}`").alias(n) for n in names], "__entry", "__path", "__block", "__mono", "__record")
+    names = _split_header(first["line"], sep)
+    schema = ", ".join(f"`{n}` STRING" for n in _field_schema(len(names)).names)
+    row = F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'})
+    return names, numbered.where("__record > 1").select(
+        row.alias("__row"), "__path", "__block", "__mono", (F.col("__record") - 1).alias("__record")
+    ).select("__row.*", "__path", "__block", "__mono", "__record")
 
 
 def read_delimited(
@@ -145,7 +171,9 @@ def read_delimited(
     allows quoted line breaks but makes each file one task; switch it off for
     large files without them. ``file_col``, ``record_col`` and ``order_col``
     name optional columns for the source file, the 1-based record number in its
-    file and a sortable row-order struct. A missing path raises Spark's error.
+    file and a sortable row-order struct. A missing path raises Spark's error,
+    and so does a row with more values than the header; a shorter row ends in
+    nulls. Columns are named and aligned exactly as the headers write them.
     """
     entries = [paths] if isinstance(paths, str) else list(paths or [])
     if not entries:
@@ -157,49 +185,52 @@ def read_delimited(
     if skip_list is not None:
         skip_rows = 0
     need_numbers = bool(record_col or n_rows is not None or skip_rows)
-    frames: list[DataFrame] = []
+    parts: list[tuple[list[str], DataFrame]] = []
     for idx, (entry, encoding) in enumerate(zip(entries, encodings)):
+        before = 0
         if skip_list is not None:
-            tagged = _read_skipping_lines(spark, entry, sep, encoding, skip_list, idx)
-            tagged = tagged.select(
-                *[F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c)
-                  if not c.startswith("__") else F.col(c) for c in tagged.columns]
-            )
-            if n_rows is not None:
-                tagged = tagged.where(F.col("__record") <= F.lit(n_rows))
-            frames.append(tagged)
-            continue
-        if skip_rows:
-            names = _header_after_skip(spark, entry, sep, encoding, skip_rows)
-            df = _reader(spark, sep, encoding, multi_line, header=False).schema(_string_schema(names)).csv(entry)
+            names, tagged = _read_skipping_lines(spark, entry, sep, encoding, skip_list)
         else:
-            names = _reader(spark, sep, encoding, multi_line, header=True).csv(entry).columns
-            df = _reader(spark, sep, encoding, multi_line, header=True).schema(_string_schema(names)).csv(entry)
-        tokens = list(null_tokens)
-        cleaned = [
-            F.when(~F.col(f"`{n}`").isin(*tokens), F.col(f"`{n}`")).alias(n) if tokens else F.col(f"`{n}`")
-            for n in names
-        ]
-        tagged = df.select(
-            *cleaned,
-            F.lit(idx).alias("__entry"),
-            F.col("_metadata.file_path").alias("__path"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__mono"),
-        )
-        if need_numbers:
-            tagged = _number_records(tagged)
+            plain = _reader(spark, sep, encoding, multi_line, header=False)
             if skip_rows:
-                tagged = tagged.where(F.col("__record") > skip_rows + 1).withColumn(
-                    "__record", F.col("__record") - F.lit(skip_rows + 1)
-                )
-            if n_rows is not None:
-                tagged = tagged.where(F.col("__record") <= F.lit(n_rows))
-        frames.append(tagged)
+                names, records = _header_after_skip(spark, entry, sep, encoding, skip_rows)
+                before = records + 1
+            else:
+                names = _named(plain.csv(entry).first() or ())
+            reader = plain if skip_rows else _reader(spark, sep, encoding, multi_line, header=True)
+            tagged = reader.schema(_field_schema(len(names))).csv(entry).select(
+                "*",
+                F.col("_metadata.file_path").alias("__path"),
+                F.col("_metadata.file_block_start").alias("__block"),
+                F.monotonically_increasing_id().alias("__mono"),
+            )
+            if need_numbers:
+                tagged = _number_records(tagged).withColumn("__record", F.col("__record") - F.lit(before))
+        wanted = F.lit(True)
+        if before:
+            wanted = F.col("__record") > 0
+        if n_rows is not None:
+            wanted = wanted & (F.col("__record") <= F.lit(n_rows))
+        # One condition, so that rows left out are never judged.
+        too_long = F.raise_error(F.concat(F.lit(f"more than {len(names)} values in a row of "), "__path"))
+        tagged = tagged.where(
+            F.when(wanted & F.col(_EXTRA).isNotNull(), too_long.cast("boolean")).otherwise(wanted)
+        )
+        parts.append((names, tagged.withColumn("__entry", F.lit(idx))))
 
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    # Columns align by exact name; positions stand for names until the end, since
+    # Spark would take names that differ only in case for the same.
+    all_names = list(dict.fromkeys(n for names, _ in parts for n in names))
+    meta = ["__entry", "__path", "__block", "__mono", *(["__record"] if "__record" in parts[0][1].columns else [])]
+    tokens = list(null_tokens)
+    out = None
+    for names, tagged in parts:
+        columns = []
+        for i, name in enumerate(all_names):
+            value = F.col(_field(names.index(name))) if name in names else F.lit(None).cast("string")
+            columns.append((F.when(~value.isin(*tokens), value) if tokens and name in names else value).alias(_field(i)))
+        part = tagged.select(*columns, *meta)
+        out = part if out is None else out.union(part)
 
     extra: list[Column] = []
     if file_col:
@@ -215,15 +246,13 @@ def read_delimited(
                 F.col("__mono").alias("row"),
             ).alias(order_col)
         )
-    internal = {"__entry", "__path", "__block", "__mono", "__record"}
-    data_cols = [F.col(f"`{n}`") for n in out.columns if n not in internal]
-    result = out.select(*data_cols, *extra)
-    for name, typ in (dtype or {}).items():
-        if name in result.columns:
-            # try_cast: text that does not fit the declared type becomes null
-            # instead of failing the job under ANSI mode.
-            result = result.withColumn(name, F.col(f"`{name}`").try_cast(typ))
-    return result
+    data = []
+    for i, name in enumerate(all_names):
+        value = F.col(_field(i))
+        # try_cast: text that does not fit the declared type becomes null
+        # instead of failing the job under ANSI mode.
+        data.append((value.try_cast(dtype[name]) if name in (dtype or {}) else value).alias(name))
+    return out.select(*data, *extra)
 
 
 def dense_positions(df: DataFrame, file_col: str, record_col: str, order_col: str, target: str = "pos") -> DataFrame:
