@@ -187,19 +187,23 @@ _FOSSIL_MAPPING = {
 def fossil_config(collection: str) -> dict:
     """Fossil animals (continuation lines folded, images from the export) or plants."""
     code = "PAL" if collection == "animals" else "PALB"
-    # Whitespace is cleaned first, so the date stamp is parsed from its cleaned
-    # text and the IDs are cleaned before the occurrenceID is built.
-    steps = [
-        _step("clean_whitespace"),
+    if collection == "animals":
+        # Lines are folded by the ID as exported, before any field is derived, so
+        # that the derived fields agree with the folded ones.
+        texts = ["associatedMedia", "modified", "year", "month", "day", "country", "LocalityName", "SiteName",
+                 "SpeciesName", "Author"]
+        steps = [
+            _step("clean_whitespace", columns=texts),
+            _step("pal_fix_synonyms", key="catalogNumber", species="SpeciesName", author="Author"),
+            _step("clean_whitespace", columns=["catalogNumber"]),
+        ]
+    else:
+        steps = [_step("clean_whitespace")]
+    steps += [
         _step("pal_move_continents"),
         _step("pal_move_oceans"),
         _step("pal_adhoc_transform"),
         _step("convert_date_columns", date_column="createdDate"),
-        _step("create_dynamicproperties", list_of_columns=["createdDate"]),
-    ]
-    if collection == "animals":
-        steps.append(_step("pal_fix_synonyms", key="catalogNumber", species="SpeciesName", author="Author"))
-    steps += [
         _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
         _step("drop_empty_rows", column_to_check="catalogNumber"),
         _step("generate_occ_id_triplet"),
@@ -224,6 +228,8 @@ def fossil_config(collection: str) -> dict:
                          "license": "http://creativecommons.org/licenses/by/4.0/legalcode"},
             "order_by": "line_no",
             "transformations": [
+                # Images of a continuation line belong to the specimen above it.
+                _step("forward_fill", column="catalogNumber"),
                 _step("clean_whitespace"),
                 _step("drop_empty_rows", column_to_check="catalogNumber"),
                 _step("drop_empty_rows", column_to_check="identifier"),
@@ -232,6 +238,7 @@ def fossil_config(collection: str) -> dict:
                 _step("drop_empty_rows", column_to_check="identifier"),
                 _step("drop_matched_string", column_to_check="identifier", string_to_match="tumnagel"),
                 _step("addprefix", target_column="identifier", prefix=MEDIA_URL.format(dataset="pal")),
+                _step("drop_duplicate_rows"),
             ],
             "load": {"database_table_pk_column": "identifier", "order_by": "line_no"},
         }

@@ -52,21 +52,22 @@ def _first(col: str) -> str:
     return f"arg_min({col}, line_no) FILTER (WHERE {col} IS NOT NULL)"
 
 
+_FOLDED = ["DateStamp", "CollYear", "CollMonth", "CollDay", "LocalityName", "SiteName", "Country"]
+
 PUBLISH_FOSSIL_ANIMALS_SQL = f"""
-WITH f AS ({_fossil_fields(_fossil_lines('animals'))}),
-filled AS (SELECT *, last_value(CatalogueID IGNORE NULLS) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS key
-           FROM f),
-g AS (
-  SELECT key, min(line_no) AS first_line, {_first('out_country')} AS country, {_first('out_continent')} AS continent,
-         {_first('out_water')} AS waterBody, {_first('locality')} AS locality, {_first('CollYear')} AS y,
-         {_first('month')} AS m, {_first('day')} AS d, {_first('modified')} AS modified, {_first('createdDate')} AS createdDate,
+WITH lines AS (
+  SELECT l.*, last_value(e.CatalogueID IGNORE NULLS) OVER (ORDER BY l.line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS raw
+  FROM ({_fossil_lines('animals')}) l JOIN fossil_export e ON e.line_no = l.line_no AND e.collection = 'animals'),
+folded AS (
+  SELECT raw, min(line_no) AS line_no, {', '.join(f'{_first(c)} AS {c}' for c in _FOLDED)},
          string_agg(regexp_replace(coalesce(SpeciesName, '') || ', ' || coalesce(Author, ''), '^[, ]+|[, ]+$', '', 'g'),
                     ' | ' ORDER BY line_no) AS taxonRemarks
-  FROM filled WHERE key IS NOT NULL GROUP BY key),
-k AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY first_line) AS rn FROM g WHERE key <> '')
+  FROM lines WHERE raw IS NOT NULL GROUP BY raw),
+f AS ({_fossil_fields(f"SELECT *, {_clean_sql('raw')} AS key FROM folded")}),
+k AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_no) AS rn FROM f WHERE key <> '')
 SELECT {nz("'XNM:PAL:' || key")} AS occurrenceID, {nz('key')} AS catalogNumber, {nz('taxonRemarks')} AS taxonRemarks,
-       {nz('country')} AS country, {nz('continent')} AS continent, {nz('waterBody')} AS waterBody, {nz('locality')} AS locality,
-       {nz(event_date('y', 'm', 'd'))} AS eventDate, {nz('modified')} AS modified, {nz('createdDate')} AS createdDate
+       {nz('out_country')} AS country, {nz('out_continent')} AS continent, {nz('out_water')} AS waterBody, {nz('locality')} AS locality,
+       {nz(event_date('CollYear', 'month', 'day'))} AS eventDate, {nz('modified')} AS modified, {nz('createdDate')} AS createdDate
 FROM k WHERE rn = 1
 """
 

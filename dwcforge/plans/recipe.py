@@ -64,7 +64,8 @@ def _split_and_explode(df: DataFrame, recipe: Mapping, column: str, delimiter: s
 # Each entry: name -> (function(df, recipe, **params)).
 def _steps() -> dict[str, Callable[..., DataFrame]]:
     s: dict[str, Callable[..., DataFrame]] = {
-        "clean_whitespace": lambda df, r, **p: O.clean_whitespace(df),
+        "clean_whitespace": lambda df, r, columns=None, **p: O.clean_whitespace(df, columns),
+        "forward_fill": lambda df, r, column: O.forward_fill(df, column, _order(r)),
         "addprefix": lambda df, r, target_column, prefix: O.add_prefix(df, target_column, prefix),
         "generate_occ_id_triplet": lambda df, r, **p: O.occurrence_id(df),
         "drop_columns": lambda df, r, columns_to_drop: O.drop_columns(df, columns_to_drop),
