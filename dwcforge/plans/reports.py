@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -279,13 +280,13 @@ def step_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 ALL_DATASETS = C.ZOOLOGY + C.BIRDS_MAMMALS + ("animals", "plants") + C.CRYPTOGAMS + ("vascular", "pollen")
 
 
-def all_collections_core(spark: SparkSession, folder: str) -> DataFrame:
+def all_collections_core(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Union of every collection's published core: collection, occurrenceID, catalogNumber, eventDate.
 
-    Zoology and cryptogams are built as families (one pass each); the others
-    one dataset at a time.
+    ``extra`` names further core columns to keep. Zoology and cryptogams are
+    built as families (one pass each); the others one dataset at a time.
     """
-    fields = ["occurrenceID", "catalogNumber", "eventDate"]
+    fields = ["occurrenceID", "catalogNumber", "eventDate", *extra]
     parts = [
         C.family_tables(spark, folder, family).core.select(F.col("collectionCode").alias("collection"), *fields)
         for family in ("zoology", "cryptogams")
@@ -298,37 +299,39 @@ def all_collections_core(spark: SparkSession, folder: str) -> DataFrame:
 def publish_all_collections_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every collection in one run: one file set and one archive per collection.
 
-    The union is written once, partitioned by collection. Metadata and keys of
-    all collections are checked with one grouped aggregation; the cores of the
-    collections that pass are written once more, partitioned, as archive
-    folders, each completed with its descriptors. Returns the union as written.
+    The union is written once, partitioned by collection, with every row. An
+    archive needs unique keys, so it takes the first line of each occurrenceID,
+    and none without one; archives are written for the collections whose
+    metadata is valid, each completed with its descriptors. Returns the union
+    as written.
     """
     root = work_folder(spark, "all-collections")
-    union = all_collections_core(spark, folder)
+    union = all_collections_core(spark, folder, extra=("line_no",)).persist(StorageLevel.DISK_ONLY)
     files = os.path.join(root, "occurrence")
-    write_delimited(union, files, partition_by=["collection"])
+    write_delimited(union.drop("line_no"), files, partition_by=["collection"])
     written = read_back(spark, files)
     meta = {r["dataset"]: r.asDict() for r in Tables(spark, folder).dataset_meta.collect()}
-    stats = written.groupBy("collection").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("occurrenceID").alias("distinct"),
-        F.count_if(F.trim(F.col("occurrenceID")) == "").alias("blank"),
-    ).collect()
     valid = []
-    for r in stats:
+    for r in union.select("collection").distinct().collect():
         try:
             check_metadata(meta.get(r["collection"], {}))
         except ArchiveRefused:
             continue
-        if r["blank"] == 0 and r["rows"] == r["distinct"]:
-            valid.append(r["collection"])
+        valid.append(r["collection"])
     if valid:
         archives = os.path.join(root, "archives")
-        write_delimited(written.where(F.col("collection").isin(*valid)), archives, partition_by=["collection"])
+        first = F.min_by(F.struct("catalogNumber", "eventDate"), "line_no").alias("first")
+        keyed = (
+            union.where(F.col("collection").isin(*valid) & (F.trim("occurrenceID") != ""))
+            .groupBy("collection", "occurrenceID").agg(first)
+            .select("collection", "occurrenceID", "first.*")
+        )
+        write_delimited(keyed, archives, partition_by=["collection"])
         core_cols = ["occurrenceID", "catalogNumber", "eventDate"]
         for d in valid:
             part = os.path.join(archives, f"collection={d}")
             write_descriptors(spark, part, meta[d], core_cols, part_files(spark, part))
+    union.unpersist()
     return written.select("collection", "occurrenceID", "catalogNumber", "eventDate")
 
 
