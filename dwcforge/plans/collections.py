@@ -105,11 +105,7 @@ def zoology_config(collection: str | None) -> dict:
                 _step("trim_value", column="month", value="00"),
                 _step("trim_value", column="day", value="00"),
                 _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
-                _step("trim_value", column="dateIdentified", value="-"),
                 _step("clean_whitespace"),
-                # The export's createdDate was renamed to modified above, so this
-                # step finds no column and leaves modified as cleaned text.
-                _step("convert_date_columns", date_column="createdDate"),
                 _step("drop_empty_rows", column_to_check="catalogNumber"),
                 _step("drop_unmapped_columns"),
             ],
@@ -180,7 +176,6 @@ def birds_mammals_config(collection: str) -> dict:
 _FOSSIL_MAPPING = {
     "CatalogueID": "catalogNumber", "AssociatedMedia": "associatedMedia", "DateStamp": "modified",
     "CollYear": "year", "CollMonth": "month", "CollDay": "day", "Country": "country",
-    "Collector": "recordedBy", "Authority": "scientificNameAuthorship",
 }
 
 
@@ -256,13 +251,9 @@ def cryptogam_config(collection: str | None) -> dict:
         "dataset": collection or "cryptogams",
         "occurrence": {
             "mapping": {
-                "registreringsnummer_text": "catalogNumber", "skapad_datum": "createdDate",
-                "aendrad_datum": "modified", "lokal": "locality", "habitat_substrat": "habitat",
-                "land": "country", "provins": "stateProvince", "distrikt": "municipality",
-                "webbkoordinat": "verbatimCoordinates", "insamlare": "recordedBy",
-                "insamlingsnummer": "recordNumber", "insamlingsaar": "year", "insamlingsmaanad": "month",
-                "insamlingsdag": "day", "typ": "typeStatus", "annan_etikettinformation": "occurrenceRemarks",
-                "namn_med_auktor": "originalNameUsage",
+                "registreringsnummer_text": "catalogNumber", "lokal": "locality", "land": "country",
+                "insamlare": "recordedBy", "aendrad_datum": "modified",
+                "insamlingsaar": "year", "insamlingsmaanad": "month", "insamlingsdag": "day",
             },
             "defaults": _defaults(_code(collection)),
             "order_by": "line_no",
@@ -291,8 +282,7 @@ def cryptogam_config(collection: str | None) -> dict:
             "load": {"dwc_fields": list(MEDIA_FIELDS) + ([] if collection else ["collectionCode"])},
         },
         "katalog": {"mapping": {}},
-        "namn": {"mapping": {"namn": "scientificName", "auktor": "scientificNameAuthorship",
-                             "slaekte": "genus", "aktuellt_namn": "isCurrent"}},
+        "namn": {"mapping": {"namn": "scientificName", "auktor": "scientificNameAuthorship"}},
         "merges": [
             {"source": "katalog", "left_on": "katalogID", "right_on": "katalogID", "how": "left"},
             {"source": "namn", "left_on": "katalognamnsID", "right_on": "namnID", "how": "left"},
@@ -315,11 +305,7 @@ def herbarium_config(dataset: str) -> dict:
         "dataset": dataset,
         "occurrence": {
             "mapping": {
-                "HerbariumNumber": "catalogNumber", "skapad": "createdDate", "uppdaterat": "modified",
-                "familj": "family", "specie": "specificEpithet", "auktor": "scientificNameAuthorship",
-                "Type": "typeStatus", "Collector": "recordedBy", "startaar": "year", "startmaanad": "month",
-                "startdag": "day", "Locality": "locality", "Country": "country", "Province": "stateProvince",
-                "Parish": "municipality",
+                "HerbariumNumber": "catalogNumber", "startaar": "year", "startmaanad": "month", "startdag": "day",
             },
             "defaults": _defaults(dataset),
             "order_by": "line_no",
@@ -333,7 +319,6 @@ def herbarium_config(dataset: str) -> dict:
                       minutes_column_name="longitud_minuter", seconds_column_name="longitud_sekunder",
                       direction_column_name="longitud_riktning", dms_column_name="verbatimLongitude"),
                 _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
-                _step("convert_date_columns", date_column="createdDate"),
             ],
             "load": {"dwc_fields": [*HERBARIUM_FIELDS, "line_no"]},
         },

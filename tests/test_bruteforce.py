@@ -4,14 +4,37 @@ from __future__ import annotations
 
 import json
 import os
-import re
 
 import pyarrow.parquet as pq
 
-from dwcforge.functions.vocabulary import LIFE_STAGE_VOCABULARY, SEX_VOCABULARY
+from dwcforge.operators import normalize_coordinates
 from dwcforge.plans import jobs, reports
 
-WHITESPACE = re.compile(r"[\s\x1c-\x1f]+")
+
+# The labels that curators agreed on, in order of preference for close matches.
+SEX_LABELS = {
+    "Female": ["Female", "female", "Female?", "female?"],
+    "Male": ["Male", "male", "Male?", "male?"],
+    "Unknown": ["0", "0?"],
+    "Male ": ["Male M", "male M"],
+    "Hermaphrodite": ["Hermafrodit", "Hermaphrodite"],
+    "Female ": ["Hona"],
+    "Unknown ": ["Okänt", "Unknown"],
+    "Castrated": ["Castrated"],
+    "Unknown  ": ["-", "Indeterminate"],
+}
+LIFE_STAGE_LABELS = {
+    "adult": ["adult", "adult?", "adut"],
+    "embryo": ["embryo"],
+    "fetus": ["featus", "fetus"],
+    "immature": ["immature"],
+    "juvenile": ["juvenil", "juvenile", "juvenile?", "juvenlie"],
+    "": ["okänd"],
+    "subadult": ["subadult", "subadult?"],
+    "Unknown": ["unknown"],
+}
+SEX_VOCABULARY = [(spelling, label.strip()) for label, own in SEX_LABELS.items() for spelling in own]
+LIFE_STAGE_VOCABULARY = [(spelling, label) for label, own in LIFE_STAGE_LABELS.items() for spelling in own]
 
 
 def _table(folder, name, columns):
@@ -114,26 +137,14 @@ def test_dynamic_properties_against_python(spark, small):
         assert parsed == want and list(parsed) == list(want), row
 
 
-DMS = re.compile(r"(\d+)°(\d*)'(\d*)''?([NSEW])")
-
-
-def _regular(token):
-    m = DMS.match(token)
-    if not m:
-        return token
-    d, mi, s, h = m.groups()
-    if mi == "":
-        return f"{d}°{h}"
-    if s == "":
-        return f"{d}°{mi}'{h}"
-    return f"{d}°{mi}'{s}''{h}"
-
-
-def test_normalize_coordinates_against_python(spark, small):
-    got = {r.line_no: r.verbatimCoordinates for r in jobs.normalize_coordinates_job(spark, small).collect()}
-    for row in _table(small, "fossil_export", ["line_no", "Latitude"]):
-        text = row["Latitude"] or ""
-        assert got[row["line_no"]] == " ".join(_regular(t) for t in WHITESPACE.split(text) if t), row
+def test_normalize_coordinates_by_example(spark):
+    examples = {
+        "59°'''N": "59°N", "59°15''N": "59°15'N", "59°'15''N": "59°N", "59°20'''N": "59°20'N", "18°3'5'E": "18°3'5''E", "59°20'N": "59°20'N",
+        "near  7°8'9''W,\tcliff": "near 7°8'9''W cliff", "": "", None: "",
+    }
+    df = spark.createDataFrame([(t,) for t in examples], "coordinates string")
+    found = [r.verbatimCoordinates for r in normalize_coordinates(df, "coordinates").collect()]
+    assert found == list(examples.values())
 
 
 def test_approximate_audits_within_five_percent(spark, small):

@@ -2,79 +2,90 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dwcforge import operators as O
 from dwcforge.operators.frame import needs_exact_names
+from dwcforge.plans.collections import collection_tables
 
 from .conftest import rows
 
 
-def test_collapse_synonyms_folds_continuation_lines(spark):
-    df = spark.createDataFrame(
-        [("1", "Sp1", "Auth1", 1, 1), (None, None, "Auth2", 2, 2), ("2", "Sp2", None, 3, 3)],
-        "catalogNumber string, `Species name` string, Author string, other long, line_no long",
-    )
-    out = O.collapse_synonyms(df)
-    assert out.columns[0] == "catalogNumber" and out.columns[-1] == "taxonRemarks"
-    got = {r["catalogNumber"]: r["taxonRemarks"] for r in out.collect()}
-    assert got == {"1": "Sp1, Auth1 | Auth2", "2": "Sp2"}
-
-
-def test_collapse_synonyms_leading_continuation_and_empty_remarks(spark):
-    df = spark.createDataFrame(
-        [(None, "a", "x", 1), ("1", "", None, 2), (None, "b", None, 3), ("2", "c", "z", 4)],
-        "catalogNumber string, `Species name` string, Author string, line_no long",
-    )
-    got = {r["catalogNumber"]: r["taxonRemarks"] for r in O.collapse_synonyms(df).collect()}
-    assert got == {"1": " | b", "2": "c, z"}
-
-
-def test_clean_whitespace_leaves_other_types(spark):
-    df = spark.createDataFrame([("  foo  ", 1), ("bar  baz", 2), ("  ", 3), (None, 4)], "A string, B long")
-    assert O.clean_whitespace(df).collect() == [("foo", 1), ("bar baz", 2), ("", 3), (None, 4)]
-
-
-def test_standardize_sex(spark):
-    values = ["Male", "female", "0", "Unknown", "MALE", "Femle", "", None, " hona ", "xyz"]
-    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "sex string, i long")
-    got = [(r.sex, r.sex_p) for r in O.standardize_sex(df).orderBy("i").collect()]
-    assert got == [
-        ("Male", "Male"), ("female", "Female"), ("0", "Unknown"), ("Unknown", "Unknown"), ("MALE", "Male"),
-        ("Femle", "Female"), ("", ""), ("", ""), ("hona", "Female"), ("xyz", "Unknown"),
+def test_collapse_synonyms_joins_remarks_in_line_order(spark):
+    # Made-up specimens: a stray first line, two folded ones, one of them without remarks.
+    lines = [
+        (40, "NRM 7", "Orthis alba", "Dahl 1901", None), (10, None, "lost", "line", "x"), (30, None, None, None, "Gotland"),
+        (20, "NRM 5", None, None, None), (60, None, "Orthis nova", None, "Skåne"), (50, None, "", ", Berg", "Öland"),
     ]
-
-
-def test_standardize_life_stage_thresholds(spark):
-    values = ["Adult", "juvenile", "Adut", "Unknown", "", "adults", "adulx", "Okänd", None, "Pullus"]
-    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "lifeStage string, i long")
-    got = [r.lifeStage for r in O.standardize_life_stage(df).orderBy("i").collect()]
-    assert got == ["adult", "juvenile", "adult", "Unknown", "", "adult", "", "", "", ""]
-
-
-def test_fuzzy_merge_columns(spark):
-    df = spark.createDataFrame(
-        [("Same", "Same", 1), ("SimilarString", "SimilarStrings", 2), ("Different", "Other", 3),
-         ("abcde", "abcdx", 4), ("x", None, 5)],
-        "a string, b string, i long",
-    )
-    got = [r.m for r in O.fuzzy_merge_columns(df, "a", "b", "m").orderBy("i").collect()]
-    assert got == ["Same", "SimilarStrings", "Different Other", "abcdx", "x"]
-
-
-def test_move_entities(spark):
-    df = spark.createDataFrame([("Sweden", ""), ("Africa", ""), ("Norway", ""), ("Asia", "")], "country string, continent string")
-    got = O.move_entities(df, "country", "continent", ["Africa", "Asia"]).collect()
-    assert [tuple(r) for r in got] == [("Sweden", ""), ("", "Africa"), ("Norway", ""), ("", "Asia")]
-
-
-def test_string_match_filters_partition_non_null_rows(spark):
-    df = spark.createDataFrame([("foo",), ("bar",), ("bazfoo",), (None,)], "col string")
-    kept = [r.col for r in O.select_matched_string(df, "col", "foo").collect()]
-    dropped = [r.col for r in O.drop_matched_string(df, "col", "foo").collect()]
-    assert kept == ["foo", "bazfoo"] and dropped == ["bar", None]
-    assert sorted(r.col for r in O.select_matched_string(df, "col", "a.c").union(
-        O.drop_matched_string(df, "col", "a.c")).collect() if r.col) == ["bar", "bazfoo", "foo"]
+    df = spark.createDataFrame(lines, "line_no long, nr string, taxon string, who string, place string")
+    out = O.collapse_synonyms(df, "nr", "taxon", "who")
+    assert (out.columns[0], out.columns[-1]) == ("nr", "taxonRemarks")
+    found = {r.nr: (r.line_no, r.place, r.taxonRemarks) for r in out.collect()}
+    assert found == {
+        "NRM 5": (20, "Gotland", " | "), "NRM 7": (40, "Öland", "Orthis alba, Dahl 1901 | Berg | Orthis nova"),
+    }
+
+
+def test_clean_whitespace_covers_unicode_spaces_and_chosen_columns(spark):
+    df = spark.createDataFrame([(1, "\u00a0river\t \u2003bank\n", " k "), (2, "\n\t", None)], "n long, place string, code string")
+    assert O.clean_whitespace(df).collect() == [(1, "river bank", "k"), (2, "", None)]
+    assert O.clean_whitespace(df, ["place"]).first().code == " k "
+
+
+@pytest.mark.parametrize(
+    ("raw", "label"),
+    [("Hona", "Female"), ("male?", "Male"), ("Castrate", "Castrated"), ("-", "Unknown"), ("qqq", "Unknown"), (" ", ""), (None, "")],
+)
+def test_standardize_sex_labels(spark, raw, label):
+    assert O.standardize_sex(spark.createDataFrame([(raw,)], "sex string")).first().sex_p == label
+
+
+def test_standardize_life_stage_needs_more_than_eighty(spark):
+    stages = {"SUBADULT": "subadult", "juvenlie": "juvenile", "embryos": "embryo", "larva": "", "okänd": "", None: ""}
+    df = spark.createDataFrame([(s,) for s in stages], "lifeStage string")
+    assert [r.lifeStage for r in O.standardize_life_stage(df).collect()] == list(stages.values())
+
+
+def test_fuzzy_merge_takes_the_second_of_two_close_names(spark):
+    pairs = [("Linnaeus", "Linnæus"), ("Retzius", "Thunberg"), (None, "Lovén"), ("Lovén", None)]
+    df = spark.createDataFrame(pairs, "author string, authority string")
+    merged = [r.name for r in O.fuzzy_merge_columns(df, "author", "authority", "name").collect()]
+    assert merged == ["Linnæus", "Retzius Thunberg", "Lovén", "Lovén"]
+
+
+def test_move_entities_leaves_other_values_and_targets_alone(spark):
+    df = spark.createDataFrame([("Baltic Sea", None), ("Sweden", "Vänern"), (None, "x")], "country string, water string")
+    moved = O.move_entities(df, "country", "water", ["Baltic Sea"]).collect()
+    assert [tuple(r) for r in moved] == [("", "Baltic Sea"), ("Sweden", "Vänern"), (None, "x")]
+
+
+def test_match_filters_split_the_rows_and_keep_nulls_on_one_side(spark):
+    files = ["shell_tumme.jpg", "shell.jpg", "TUMME.jpg", None]
+    df = spark.createDataFrame([(f,) for f in files], "file string")
+    kept = [r.file for r in O.select_matched_string(df, "file", "_t.mme").collect()]
+    left = [r.file for r in O.drop_matched_string(df, "file", "_t.mme").collect()]
+    assert (kept, left) == (files[:1], files[1:])
+
+
+def test_published_fossils_derive_fields_from_the_folded_lines(spark, scratch):
+    # Made-up lines: the first names a country, its continuation an ocean and the date.
+    table = {
+        "CatalogueID": ["PA 1", None, "PA 2"], "Country": ["Finland", "Southern Ocean", None],
+        "DateStamp": [None, "2001-02-03", None], "LocalityName": ["Cliff", None, None], "SiteName": [None, "North", None],
+        "CollYear": [None, "1950", "1960"], "CollMonth": ["7", "8", None], "AssociatedMedia": ["a.jpg", "b.jpg/a.jpg", None],
+    }
+    names = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "fossil_export.parquet")).schema
+    lines = [
+        tuple({"line_no": i, "collection": "animals"}.get(n, table.get(n, [None] * 3)[i]) for n in names.names) for i in range(3)
+    ]
+    spark.createDataFrame(lines, names).write.parquet(os.path.join(scratch, "fossil_export.parquet"))
+    built = collection_tables(spark, scratch, "animals")
+    first = next(r for r in built.core.collect() if r.catalogNumber == "PA 1")
+    assert (first.country, first.waterBody, first.locality) == ("Finland", "", "Cliff - North")
+    assert (first.eventDate, first.modified, first.createdDate[:10]) == ("1950-07", "2001-02-03", "2001-02-03")
+    assert sorted(r.identifier.rsplit("/", 1)[-1] for r in built.media.collect()) == ["a.jpg", "b.jpg"]
 
 
 def test_missing_column_rules(spark):
