@@ -17,12 +17,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.records import drop_duplicate_rows
+from ..session import checkpoint_root
 from ..sinks.table import insert_if_absent
 
 log = logging.getLogger(__name__)
@@ -42,9 +41,8 @@ def start_insert_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = prepare(batch)
-        firsts = drop_duplicate_rows(prepared, key, list(order))
-        report = insert_if_absent(spark, firsts, table_path, key, list(order))
-        log.info("batch %d: %d rows inserted", batch_id, report.inserted)
+        report = insert_if_absent(spark, prepared, table_path, key, list(order))
+        log.info("batch %d: %d rows inserted, %d repeated", batch_id, report.inserted, report.duplicates)
 
     writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -60,7 +58,9 @@ def start_media_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a stream writing media rows whose ``key`` is in the fixed ``core`` table."""
-    keys = core.select(F.col(key).alias("__key")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Every batch reads the keys; as files they need no releasing when the stream ends.
+    checkpoint_root(core.sparkSession)
+    keys = core.select(F.col(key).alias("__key")).distinct().checkpoint()
     kept = media.join(keys, media[key] == keys["__key"], "left_semi")
     writer = kept.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
