@@ -128,3 +128,56 @@ def collector_index(spark: SparkSession, folder: str) -> DataFrame:
         part = table.toDF("line_no", "names", "year").withColumn("source", F.lit(source))
         lines = part if lines is None else lines.union(part)
     return collectors(lines)
+
+
+#: Degrees, minutes, seconds (with one mark, two or none) and direction; text after it is ignored.
+_DMS = r"^([0-9]+)°([0-9]*)'([0-9]*)'{0,2}(\p{L})"
+
+
+def decimal_degrees(degrees: Column, minutes: Column, seconds: Column, direction: Column, latitude: bool) -> Column:
+    """Signed degrees of a coordinate's parts, or null if a part is missing, odd or out of range.
+
+    Blank minutes and seconds are 0; the Swedish Ö (öst) means east.
+    """
+
+    def number(part: Column, most: int) -> Column:
+        value = F.when(part.rlike(r"^[0-9]+\z"), part.try_cast("double"))
+        return F.when(value <= most, value)
+
+    zero = F.lit("0")
+    small = [number(F.when(F.coalesce(p, F.lit("")) == "", zero).otherwise(p), 59) for p in (minutes, seconds)]
+    size = number(degrees, 180) + small[0] / 60 + small[1] / 3600
+    positive, negative, limit = (["N"], "S", 90) if latitude else (["E", "Ö"], "W", 180)
+    signed = F.when(direction.isin(positive), size).when(direction == negative, -size)
+    return F.when(F.abs(signed) <= limit, signed)
+
+
+def specimen_map_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Herbarium and fossil specimens per one-degree cell; null cells hold unusable coordinates."""
+    t = Tables(spark, folder)
+    sheets, fossils = O.clean_whitespace(t.herbarium_export), O.clean_whitespace(t.fossil_export)
+    pollen = F.coalesce(F.col("Herbarium").contains("Pollensamlingen"), F.lit(False))
+    columns = {
+        True: ["latitud_grader", "latitud_minuter", "latitud_sekuder", "latitud_riktning"],
+        False: ["longitud_grader", "longitud_minuter", "longitud_sekunder", "longitud_riktning"],
+    }
+    plants = sheets.select(
+        F.when(pollen, "pollen").otherwise("vascular").alias("collection"), F.col("HerbariumNumber").alias("number"),
+        *[decimal_degrees(*map(F.col, own), latitude).alias(n) for n, (latitude, own) in zip(("lat", "lon"), columns.items())],
+    )
+    animals = fossils.select(
+        "collection", F.col("CatalogueID").alias("number"),
+        *[
+            decimal_degrees(*[F.regexp_extract(c, _DMS, i) for i in range(1, 5)], latitude).alias(n)
+            for n, c, latitude in (("lat", "Latitude", True), ("lon", "Longitude", False))
+        ],
+    )
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return (
+        plants.union(animals).filter("number <> ''")
+        .select(
+            "collection", "number",
+            *[F.when(placed, F.floor(c)).cast("int").alias(f"cell_{c}") for c in ("lat", "lon")],
+        )
+        .groupBy("collection", "cell_lat", "cell_lon").agg(F.count_distinct("number").alias("specimens"))
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from dwcforge.plans import curation
 
 from .conftest import rows
@@ -41,3 +44,21 @@ def test_checklist_counts_each_specimen_once(spark, tiny):
     found = curation.species_checklist(spark, tiny)
     assert found.count() == found.select("scientificName", "country").distinct().count() > 0
     assert found.filter("first_year > last_year or specimens < 1 or scientificName = ''").count() == 0
+
+
+def test_decimal_degrees_of_written_coordinates(spark):
+    latitudes = {
+        "59°20'30''N": 59 + 20.5 / 60, "53°33'''S": -53.55, "70°'36''N": 70.01, "35°'N": 35.0, "0°30'S approx": -0.5,
+        "91°'N": None, "90°1'N": None, "5°60'N": None, "5°1'E": None, "°1'N": None, "": None, None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in latitudes], "text string")
+    parts = [F.regexp_extract("text", curation._DMS, i) for i in range(1, 5)]
+    found = [r[0] for r in df.select(curation.decimal_degrees(*parts, latitude=True)).collect()]
+    assert found == [None if v is None else pytest.approx(v) for v in latitudes.values()]
+
+
+def test_map_grid_counts_specimens_by_cell(spark, tiny):
+    found = curation.specimen_map_grid(spark, tiny).collect()
+    assert {r.collection for r in found} == {"vascular", "pollen", "animals", "plants"}
+    assert all((r.cell_lat is None) == (r.cell_lon is None) for r in found)
+    assert all(-90 <= r.cell_lat <= 90 and -180 <= r.cell_lon <= 180 for r in found if r.cell_lat is not None)
