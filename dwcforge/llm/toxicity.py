@@ -3,18 +3,20 @@
 One zstandard dictionary is made from passages that mark toxic documents, one
 from ordinary text; both share a large ordinary part. A window of text (a word
 between spaces) that compresses to fewer bytes with the first is suspicious.
-How many bytes that takes depends on the window's length, and is calibrated on
-the labelled documents. Parts of words match too, so unseen forms of a known
-insult are found.
+All suspicious windows of a document count together: each adds evidence by how
+much rarer windows of its length and saving are in ordinary text of the same
+size. How much evidence makes a document toxic is calibrated on the labelled
+documents. Parts of words match too, so unseen forms of a known insult are found.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from math import log
+from math import log, log1p
 from typing import NamedTuple
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ THRESHOLD = 0.7
 MARK_BYTES = 800
 ORDINARY_BYTES = 16_000
 CACHED = 500_000
+LEVELS = 80
 
 #: Letters and digits stay; ASCII capitals become small letters, all other ASCII a space.
 _WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
@@ -35,11 +38,16 @@ _GAP = b"\0" * 5
 
 
 class Model(NamedTuple):
-    """Two dictionaries, and the share of toxic documents by (window length, bytes saved)."""
+    """Two dictionaries, what windows tell by (length, bytes saved), and toxic shares by level of evidence.
+
+    A gain is the number of such windows that a toxic document has beyond the
+    ordinary, divided by the ordinary share of such windows in a text.
+    """
 
     toxic: bytes
     ordinary: bytes
-    shares: dict[tuple[int, int], float]
+    gains: dict[tuple[int, int], float]
+    shares: list[float]
 
 
 class Windows:
@@ -101,6 +109,30 @@ def _content(counts: Counter, size: int) -> list[bytes]:
     return chosen[::-1]
 
 
+def level_of(gains: list[float]) -> int:
+    """Level of evidence, in halves of a natural logarithm, from the gains of a text's distinct windows."""
+    return min(LEVELS, int(2 * sum(log1p(g / len(gains)) for g in gains if g)))
+
+
+def rising_shares(toxic: Counter, ordinary: Counter) -> list[float]:
+    """Share of toxic documents at each level, fitted so that it never falls as evidence rises.
+
+    Levels that no document has lie on the line between their neighbours.
+    """
+    levels = sorted(toxic.keys() | ordinary.keys())
+    if not levels:
+        return [0.0] * (LEVELS + 1)
+    blocks: list[list[float]] = []  # toxic documents, all documents, levels
+    for level in levels:
+        blocks.append([toxic[level], toxic[level] + ordinary[level], 1])
+        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    # Half an ordinary document more: a single toxic one may be chance.
+    fitted = [t / (n + 0.5) for t, n, size in blocks for _ in range(size)]
+    return np.interp(range(LEVELS + 1), levels, fitted).tolist()
+
+
 def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Model:
     """Dictionaries and calibration from labelled texts; ``toxic_share`` is that of all labels.
 
@@ -118,7 +150,7 @@ def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Mode
         if n >= least and log((n + 0.5) / (len(bad) + 1) * (len(good) + 1) / (counts[1][b] + 0.5)) > log(8)
     }
     marked = Counter(w for words in bad for w in words if not marks.isdisjoint(_beginnings(w)))
-    usual = Counter(w for words in good for w in words if len(w) > 2)
+    usual = Counter(w for words in good for w in words if len(w) > 2 and w not in marked)
     own = _content(marked, MARK_BYTES)
     rest = _content(usual, ORDINARY_BYTES + MARK_BYTES)
     size, shared = 0, len(rest)
@@ -134,18 +166,22 @@ def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Mode
     for count, texts in zip(cells, (bad, good)):
         for words in texts:
             known.update((w, windows.cell(w)) for w in words if w not in known)
-            count.update({known[w] for w in words if known[w][1] > 1})
-    shares = {}
+            count.update(known[w] for w in words if known[w][1] > 1)
+    sizes = [sum(map(len, texts)) for texts in (bad, good)]
+    gains = {}
     for size, saved in ((n, s) for n in range(1, 13) for s in range(2, 9)):
         more = [(size, s) for s in range(saved, 9)]
         # Beyond what any ordinary window saves, an unseen saving is as telling as the best known one.
         seen = more[:1] if any(cells[1][c] for c in more) else more
-        n = max(cells[0][c] for c in seen)
-        a = max(0, n - 3) / max(1, len(bad)) * toxic_share  # a few documents may be chance
-        b = (cells[1][size, saved] + 0.5) / (len(good) + 1) * (1 - toxic_share)
-        if a:
-            shares[size, saved] = a / (a + b)
-    return Model(*pair, shares)
+        usual_share = (cells[1][size, saved] + 0.5) / (sizes[1] + 1)
+        beyond = max(cells[0][c] for c in seen) - 3 - sizes[0] * usual_share  # a few windows may be chance
+        if beyond > 0:
+            gains[size, saved] = beyond / len(bad) / usual_share
+
+    levels = [Counter(level_of([gains.get(known[w], 0.0) for w in words]) for words in texts) for texts in (bad, good)]
+    # Both samples count as much as their label does among all labels.
+    weight = (1 - toxic_share) / max(toxic_share, 1e-9) * len(bad) / max(1, len(good))
+    return Model(*pair, gains, rising_shares(levels[0], Counter({k: n * weight for k, n in levels[1].items()})))
 
 
 def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic", per_class: int = PER_CLASS) -> Model:
@@ -164,7 +200,7 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Documents with ``score``: the highest share of toxic text over their windows.
+    """Documents with ``score``: the share of toxic documents among those with as much evidence.
 
     Every window of the whole text counts. Texts that are null, have no words or
     nothing suspicious score 0. A column named ``score`` is replaced.
@@ -172,7 +208,7 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # some 40 kB
 
     def prepare():
-        toxic, ordinary, shares = shared.value
+        toxic, ordinary, gains, shares = shared.value
         windows, known = Windows(toxic, ordinary), {}
 
         def score(texts):
@@ -181,8 +217,9 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list
             scores = []
             for text in texts:
                 words = words_of(text)
-                known.update((w, shares.get(windows.cell(w), 0.0)) for w in words.difference(known))
-                scores.append(max(map(known.__getitem__, words), default=0.0))
+                known.update((w, gains.get(windows.cell(w), 0.0)) for w in words.difference(known))
+                level = level_of([known[w] for w in words])
+                scores.append(shares[level] if level else 0.0)
             return [scores]
 
         return score

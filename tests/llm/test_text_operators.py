@@ -252,3 +252,19 @@ def test_toxicity_is_learnt_from_labels_and_found_in_unseen_forms(spark, odd):
     assert kept.columns == odd.columns and kept.count() == len(ODD) + 1
     untrained = toxicity.learn(empty(df), empty(df))
     assert toxicity.without_toxic(odd, untrained).count() == len(ODD) + 1
+
+
+def test_toxicity_adds_up_windows_that_ordinary_text_has_too(spark):
+    # Invented words: "grumfle..." is in a tenth of the ordinary texts, and several times in each toxic one.
+    rng = np.random.default_rng(6)
+    usual = ["".join(rng.choice(list("aeioulmnrst"), rng.integers(3, 9))) for _ in range(400)]
+
+    def text(i):
+        forms = rng.permutation(list("bcdghkpqvwxyz"))[: 6 if i % 10 == 0 else i % 10 == 1]
+        return " ".join([*rng.choice(usual, 60), *(f"grumfle{x}" for x in forms)])
+
+    rows = [(i, text(i), int(i % 10 == 0)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(df.drop("toxic"), df.filter("doc_id < 1000"))
+    found = toxicity.score_toxicity(df.filter("doc_id >= 1000"), model).filter(f"score >= {toxicity.THRESHOLD}")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(1000, 1500, 10))
