@@ -133,8 +133,8 @@ def rising_shares(toxic: Counter, ordinary: Counter) -> list[float]:
     return np.interp(range(LEVELS + 1), levels, fitted).tolist()
 
 
-def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Model:
-    """Dictionaries and calibration from labelled texts; ``toxic_share`` is that of all labels.
+def train(toxic: list[bytes], ordinary: list[bytes]) -> Model:
+    """Dictionaries and gains from labelled texts; the model is not calibrated and scores levels.
 
     Word beginnings mark toxic text if they are in at least a hundredth of it (and
     five documents) and eight times as often as in ordinary text; near copies count once.
@@ -177,26 +177,32 @@ def train(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Mode
         beyond = max(cells[0][c] for c in seen) - 3 - sizes[0] * usual_share  # a few windows may be chance
         if beyond > 0:
             gains[size, saved] = beyond / len(bad) / usual_share
-
-    levels = [Counter(level_of([gains.get(known[w], 0.0) for w in words]) for words in texts) for texts in (bad, good)]
-    # Both samples count as much as their label does among all labels.
-    weight = (1 - toxic_share) / max(toxic_share, 1e-9) * len(bad) / max(1, len(good))
-    return Model(*pair, gains, rising_shares(levels[0], Counter({k: n * weight for k, n in levels[1].items()})))
+    return Model(*pair, gains, [float(level) for level in range(LEVELS + 1)])
 
 
 def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic", per_class: int = PER_CLASS) -> Model:
     """Train on at most ``per_class`` documents of each label, chosen by a hash of their id.
 
+    The shares are calibrated on all labelled documents, so they hold however
+    rare toxic ones are. Copies of a text count once.
     ``labels`` has the ids and the labels 0 or 1; other and null labels are left out.
     """
     known = labels.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(label)).alias("label")).filter("label in (0, 1)")
-    share = known.agg(F.avg("label")).first()[0] or 0.0
     texts: list[list[bytes]] = []
     for value in (1, 0):
         some = known.filter(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_class)
         found = docs.join(F.broadcast(some), F.col(quoted(doc_id)) == F.col("id"), "left_semi")
         texts.append([bytes(r[0] or b"") for r in found.select(F.col(quoted(text)).cast("binary")).collect()])
-    return train(*texts, share)
+    model = train(*texts)
+    # Every document gets its level first: joining levels to labels moves no texts.
+    whole = docs.select(
+        F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"), F.xxhash64(quoted(text)).alias("copy")
+    )
+    levels = score_toxicity(whole, model, keep=["id", "copy"]).join(known, "id")
+    counts = (Counter(), Counter())
+    for row in levels.groupBy("label", "score").agg(F.countDistinct("copy").alias("n")).collect():
+        counts[int(row.label)][int(row.score)] = row.n
+    return model._replace(shares=rising_shares(counts[1], counts[0]))
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -268,3 +268,16 @@ def test_toxicity_adds_up_windows_that_ordinary_text_has_too(spark):
     model = toxicity.learn(df.drop("toxic"), df.filter("doc_id < 1000"))
     found = toxicity.score_toxicity(df.filter("doc_id >= 1000"), model).filter(f"score >= {toxicity.THRESHOLD}")
     assert sorted(r.doc_id for r in found.collect()) == list(range(1000, 1500, 10))
+
+
+@pytest.mark.parametrize("alike, least, most", [(0, 0.9, 1), (40, 0.25, 0.45)])
+def test_rare_toxic_texts_are_scored_by_their_share_of_all_labels(spark, alike, least, most):
+    # Invented words: 20 toxic texts, and ``alike`` of 2,980 ordinary ones, hold "grumfle...".
+    rng = np.random.default_rng(7)
+    usual = ["".join(rng.choice(list("aeioulmnrst"), rng.integers(3, 9))) for _ in range(400)]
+    insults = [f"grumfle{x}" for x in "vwxyz"]
+    rows = [(i, " ".join([*rng.choice(usual, 40), *(insults if i < 20 + alike else [])]), int(i < 20)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(df.drop("toxic"), df, per_class=50)
+    scores = [r.score for r in toxicity.score_toxicity(df.filter("toxic = 1"), model).collect()]
+    assert least < np.mean(scores) <= most
