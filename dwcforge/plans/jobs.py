@@ -332,19 +332,12 @@ def approx_value_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- recipes --------------------------------------------------------------------
 
 def apply_recipe_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each export's core recipe applied on its own (no lookups, no sinks)."""
-    t = _t(spark, folder)
-    runs = [
-        ("fish", t.zoo_export.where(F.col("collection") == "fish"), C.zoology_config("fish")),
-        ("plants", t.fossil_export.where(F.col("collection") == "plants"), C.fossil_config("plants")),
-        ("vascular", t.herbarium_export, C.herbarium_config("vascular")),
-        ("algae", t.cryptogam_export.where(F.col("collection") == "algae"), C.cryptogam_config("algae")),
-    ]
+    """Every collection's core recipe applied to its own export rows (no lookups, no sinks)."""
     parts = [
-        apply_recipe(df, cfg["occurrence"]).select(
+        apply_recipe(make_inputs(spark, folder, name)["occurrence"], make_config(name)["occurrence"]).select(
             F.lit(name).alias("dataset"), "occurrenceID", "catalogNumber", "eventDate"
         )
-        for name, df, cfg in runs
+        for name, (make_config, make_inputs) in C.FAMILIES.items()
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -70,3 +70,8 @@ def test_wide_pipelines_compile_without_fallback(spark, tiny):
             tables.media.write.format("noop").mode("overwrite").save()
     finally:
         spark.conf.set("spark.sql.codegen.fallback", "true")
+
+
+def test_every_collection_has_its_recipe_applied(spark, tiny):
+    found = {r.dataset for r in jobs.apply_recipe_job(spark, tiny).select("dataset").distinct().collect()}
+    assert found == set(C.FAMILIES)
