@@ -42,6 +42,13 @@ def without(df: DataFrame, names: list[str]) -> list[str]:
     return [quoted(c) for c in df.columns if c.lower() not in gone]
 
 
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow schema of a column list as Spark writes it, for functions that make batches."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(_parse_datatype_string(fields))
+
+
 def once_per_worker(shared, make: Callable):
     """``make`` applied to a broadcast list's one value, kept for the worker's later tasks.
 

@@ -11,6 +11,8 @@ from . import (
     bpe,
     decontamination,
     personal_data,
+    quality,
+    ranking,
     secrets,
     sharding,
     simhash,
@@ -18,6 +20,7 @@ from . import (
     toxicity,
     vectors,
 )
+from .common import written
 
 
 def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +125,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    statistics = written(quality.text_statistics(docs, keep=["doc_id"]), "text-statistics")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.learn(statistics, read_table(spark, folder, "labels").filter(~held_out))
+    return quality.score_quality(statistics, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
