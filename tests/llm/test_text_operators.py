@@ -190,6 +190,29 @@ def test_shards_hold_every_row_once_and_evenly(spark, odd, scratch):
     assert sharding.shards_on_disk(empty(docs), 3).count() == 0
 
 
+def test_shards_stay_the_same_when_the_input_is_split_differently_later(spark, odd, scratch, monkeypatch):
+    path = os.path.join(scratch, "docs")
+    odd.filter("doc_id is not null").write.parquet(path)
+    setting, places = "spark.sql.files.maxPartitionBytes", []
+    write = sharding.written
+    for size in (None, "1000b", "40000b"):
+
+        def written_then_split(*args, size=size, **options):
+            done = write(*args, **options)
+            if size:
+                spark.conf.set(setting, size)
+            return done
+
+        monkeypatch.setattr(sharding, "written", written_then_split)
+        try:
+            rows = sharding.shards_on_disk(spark.read.parquet(path), 3, bucket_bytes=20_000).collect()
+        finally:
+            spark.conf.unset(setting)
+        places.append({r.doc_id: (r.shard, r.slot) for r in rows})
+        assert len(set(places[-1].values())) == len(ODD)
+    assert places[0] == places[1] == places[2]
+
+
 def test_secrets_are_live_unless_many_owners_share_them(spark):
     # Invented values; none was ever a credential.
     copied, own, mixed = "0123456789abcdef" * 2, "Zz9-made-up-value", "Ab3" * 10
