@@ -12,7 +12,7 @@ documents. Parts of words match too, so unseen forms of a known insult are found
 from __future__ import annotations
 
 from collections import Counter
-from math import log, log1p
+from math import inf, log, log1p
 from typing import NamedTuple
 from zlib import crc32
 
@@ -24,7 +24,6 @@ from .common import add_columns, quoted
 
 PER_CLASS = 2000
 THRESHOLD = 0.7
-MARK_BYTES = 800
 ORDINARY_BYTES = 16_000
 CACHED = 500_000
 LEVELS = 80
@@ -58,7 +57,7 @@ class Windows:
 
         options = z.ZstdCompressionParameters(
             format=z.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0,
-            strategy=z.STRATEGY_GREEDY, min_match=4, window_log=17, hash_log=15, chain_log=15, search_log=5,
+            strategy=z.STRATEGY_GREEDY, min_match=4, window_log=max(17, len(toxic).bit_length() + 1), hash_log=15, chain_log=15, search_log=5,
             target_length=16,
         )
         self.toxic, self.ordinary = (
@@ -82,15 +81,20 @@ def words_of(text: bytes | None) -> set[bytes]:
     return set((text or b"").translate(_WORDS).split())
 
 
-def _without_copies(texts: list[bytes]) -> list[set[bytes]]:
-    """Words of each text, leaving out texts that share their lowest-hashed word triple."""
+def distinct_words(text: bytes | None) -> tuple[int | None, bytes]:
+    """The lowest hash of a text's word triples, which near copies share, and its distinct words."""
+    words = (text or b"").translate(_WORDS).split()
+    least = min((crc32(b" ".join(t)) for t in zip(words, words[1:], words[2:])), default=None)
+    return least, b" ".join(sorted(set(words)))
+
+
+def _without_copies(texts: list[tuple[int | None, bytes]]) -> list[set[bytes]]:
+    """Distinct words of each text, leaving out near copies of an earlier one."""
     seen, kept = set(), []
-    for text in texts:
-        words = text.translate(_WORDS).split()
-        least = min((crc32(b" ".join(t)) for t in zip(words, words[1:], words[2:])), default=None)
+    for least, words in texts:
         if least is None or least not in seen:
             seen.add(least)
-            kept.append(set(words))
+            kept.append(set(words.split()))
     return kept
 
 
@@ -98,7 +102,7 @@ def _beginnings(word: bytes) -> list[bytes]:
     return [word[:n] for n in range(4, min(len(word), 12) + 1)]
 
 
-def _content(counts: Counter, size: int) -> list[bytes]:
+def _content(counts: Counter, size: float = inf) -> list[bytes]:
     """The most frequent words that fit into ``size`` bytes, the most frequent last."""
     chosen = []
     for word, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])):
@@ -133,8 +137,10 @@ def rising_shares(toxic: Counter, ordinary: Counter) -> list[float]:
     return np.interp(range(LEVELS + 1), levels, fitted).tolist()
 
 
-def train(toxic: list[bytes], ordinary: list[bytes]) -> Model:
-    """Dictionaries and gains from labelled texts; the model is not calibrated and scores levels.
+def train(toxic: list[tuple[int | None, bytes]], ordinary: list[tuple[int | None, bytes]]) -> Model:
+    """Dictionaries and gains from labelled texts, each given by ``distinct_words``.
+
+    The model is not calibrated and scores levels.
 
     Word beginnings mark toxic text if they are in at least a hundredth of it (and
     five documents) and eight times as often as in ordinary text; near copies count once.
@@ -151,10 +157,11 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> Model:
     }
     marked = Counter(w for words in bad for w in words if not marks.isdisjoint(_beginnings(w)))
     usual = Counter(w for words in good for w in words if len(w) > 2 and w not in marked)
-    own = _content(marked, MARK_BYTES)
-    rest = _content(usual, ORDINARY_BYTES + MARK_BYTES)
+    own = _content(marked)
+    own_size = sum(map(len, own)) + len(own)
+    rest = _content(usual, ORDINARY_BYTES + own_size)
     size, shared = 0, len(rest)
-    while shared and size < sum(map(len, own)) + len(own):
+    while shared and size < own_size:
         shared -= 1
         size += len(rest[shared]) + 1
     # The same ordinary words come first in both; then the marks, or as many bytes more.
@@ -188,11 +195,13 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     ``labels`` has the ids and the labels 0 or 1; other and null labels are left out.
     """
     known = labels.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(label)).alias("label")).filter("label in (0, 1)")
-    texts: list[list[bytes]] = []
+    texts: list[list[tuple[int | None, bytes]]] = []
     for value in (1, 0):
         some = known.filter(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_class)
         found = docs.join(F.broadcast(some), F.col(quoted(doc_id)) == F.col("id"), "left_semi")
-        texts.append([bytes(r[0] or b"") for r in found.select(F.col(quoted(text)).cast("binary")).collect()])
+        source = F.col(quoted(text)).cast("binary")
+        words = add_columns(found, source, "least long, words binary", lambda: lambda some: list(zip(*map(distinct_words, some))), [])
+        texts.append([(r.least, bytes(r.words)) for r in words.collect()])
     model = train(*texts)
     # Every document gets its level first: joining levels to labels moves no texts.
     whole = docs.select(
