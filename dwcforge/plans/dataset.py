@@ -34,7 +34,7 @@ from .. import operators as O
 from ..sinks.archive import ArchiveRefused, write_archive, write_archives
 from ..sinks.delimited import write_delimited
 from ..sinks.table import JdbcTable, LoadReport, ParquetTable, insert_if_absent
-from ..sources.csv import read_delimited
+from ..sources.csv import dense_positions, read_delimited
 from .recipe import Step, apply_recipe
 
 log = logging.getLogger(__name__)
@@ -63,23 +63,31 @@ def source_names(config: Mapping) -> list[str]:
 
 
 def read_source(spark: SparkSession, source: Mapping) -> DataFrame:
-    """Read a source's ``extract`` block with the delimited reader."""
+    """Read a source's ``extract`` block with the delimited reader.
+
+    ``position_col`` names a column for each record's place (from 1) in all files
+    together, in list order; steps that go by file order take it as ``order_by``.
+    """
     ex = source.get("extract") or {}
     paths = ex.get("srcFilePath")
     if not paths:
         raise ValueError("extract.srcFilePath is not set")
-    return read_delimited(
+    position = ex.get("position_col")
+    helpers = {name: ex.get(name) or (f"__{name}" if position else None) for name in ("file_col", "record_col", "order_col")}
+    rows = read_delimited(
         spark,
         paths,
         sep=ex.get("delimiter", ","),
         encoding=ex.get("encoding", "utf-8"),
         dtype={k: v for k, v in (ex.get("dtype") or {}).items() if v not in ("str", "string", str)},
-        file_col=ex.get("file_col"),
-        record_col=ex.get("record_col"),
-        skip_rows=int(ex.get("skiprows") or 0),
+        multi_line=ex.get("multi_line", True),
+        skip_rows=ex.get("skiprows") or 0,
         n_rows=ex.get("nrows"),
-        order_col=ex.get("order_col"),
+        **helpers,
     )
+    if position:
+        rows = dense_positions(rows, *helpers.values(), position).drop(*(v for k, v in helpers.items() if not ex.get(k)))
+    return rows
 
 
 def check_sink_settings(config: Mapping) -> None:
@@ -91,6 +99,8 @@ def check_sink_settings(config: Mapping) -> None:
                 raise ValueError(f"{name}.load.database_table_pk_column is required when write_to_db is on")
             if not (load.get("table_path") or (load.get("jdbc_url") and load.get("database_table"))):
                 raise ValueError(f"{name}.load needs table_path, or jdbc_url and database_table, for write_to_db")
+            if not (load.get("order_by") or (config.get(name) or {}).get("order_by")):
+                raise ValueError(f"{name} needs order_by for write_to_db: of equal keys the first row is loaded")
     core_load = (config.get("occurrence") or {}).get("load") or {}
     if core_load.get("write_to_dwca") and not core_load.get("dwcaPath"):
         log.error("write_to_dwca is on but dwcaPath is not set; no archive will be written")
@@ -101,7 +111,7 @@ def build_dataset(
     config: Mapping,
     inputs: Mapping[str, DataFrame] | None = None,
     custom_steps: Mapping[str, Step] | None = None,
-    strict: bool = False,
+    strict: bool = True,
     counter: O.StepCounter | None = None,
 ) -> DatasetResult:
     """The lazy core and media tables of a dataset, without running any sink.
@@ -109,18 +119,23 @@ def build_dataset(
     With a ``counter``, every source's rows per step are observed (labelled by
     source name) and read after a sink has run.
 
-    A source that fails while its plan is built becomes absent (with a
-    warning), unless ``strict``; an absent core is an error.
+    A source that fails while its plan is built is an error; with ``strict``
+    switched off it is left out with a warning, as are unknown steps. An absent
+    core is always an error.
     """
     inputs = dict(inputs or {})
     sources: dict[str, DataFrame] = {}
+    read: list[tuple[Mapping, DataFrame]] = []  # sources may share their files
     for name in source_names(config):
         src = config[name]
         if name not in inputs and not (src.get("extract") or {}).get("srcFilePath"):
             log.info("source %r has no input; treated as absent", name)
             continue
         try:
-            raw = inputs[name] if name in inputs else read_source(spark, src)
+            raw = inputs.get(name) or next((df for extract, df in read if extract == src["extract"]), None)
+            if raw is None:
+                raw = read_source(spark, src)
+                read.append((src["extract"], raw))
             sources[name] = apply_recipe(raw, src, custom_steps, strict, counter, name)
         except Exception:
             if strict:
@@ -148,7 +163,7 @@ def publish_dataset(
     config: Mapping,
     inputs: Mapping[str, DataFrame] | None = None,
     custom_steps: Mapping[str, Step] | None = None,
-    strict: bool = False,
+    strict: bool = True,
 ) -> DatasetResult:
     """Build the dataset, then run the switched-on sinks: files, table loads, archive."""
     check_sink_settings(config)
@@ -172,14 +187,14 @@ def publish_dataset(
                             partition_by=parts)
             result.files[n] = path
         if load.get("write_to_db"):
-            order = load.get("order_by") or (config.get(n) or {}).get("order_by")
+            order = load.get("order_by") or config[n]["order_by"]
             target = (
                 JdbcTable(spark, load["jdbc_url"], load["database_table"], load.get("jdbc_properties"),
                           int(load.get("batch_size", 1000)))
                 if load.get("jdbc_url") else ParquetTable(spark, load["table_path"])
             )
             result.loads[n] = insert_if_absent(
-                spark, df, target, load["database_table_pk_column"], order or load["database_table_pk_column"]
+                spark, df, target, load["database_table_pk_column"], order
             )
     core_load = loads["occurrence"]
     order = (config.get("occurrence") or {}).get("order_by")

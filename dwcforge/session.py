@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +43,17 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def written(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``df`` once to the shared folder, with Spark's Parquet ``options``, and read it back.
+
+    This cuts the lineage: whatever reads the result again, or loses an executor
+    while doing so, reads files and does not repeat the work before them.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dwcforge") -> SparkSession:
     """A local session tuned for small inputs: AQE on, UI off, UTC session time."""
     return (

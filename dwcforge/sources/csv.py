@@ -7,11 +7,10 @@ different headers would align their columns by position. The reader keeps
 doubled-quote escapes and quoted line breaks, and turns the usual missing-value
 tokens into null.
 
-Row order is made explicit when asked for: ``order_col`` holds a struct
-(entry index, file path, block start, position in block) that sorts rows in
-list order and then file order however the read was split. Record numbers per
-file and dense positions across the list are derived from a small table with
-one row per file block, so numbering needs no window over the data.
+Files are read by many tasks, quoted line breaks or not: ``records`` puts the lines
+of each record together. Row order is made explicit when asked for: ``order_col``
+holds a struct (entry index, file path, record number) that sorts rows in list order
+and then file order however the read was split.
 """
 
 from __future__ import annotations
@@ -19,13 +18,14 @@ from __future__ import annotations
 import csv as _csv
 import io
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import READ_NULL_TOKENS
+from .records import Records
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +40,11 @@ def java_encoding(name: str) -> str:
     return ENCODING_ALIASES.get(name.lower(), name)
 
 
-def _reader(spark: SparkSession, sep: str, encoding: str, multi_line: bool, header: bool):
+def _reader(spark: SparkSession, sep: str, encoding: str, header: bool):
     return spark.read.options(
         sep=sep,
         encoding=java_encoding(encoding),
         header=header,
-        multiLine=multi_line,
         quote='"',
         escape='"',
         mode="PERMISSIVE",
@@ -63,17 +62,6 @@ def _field(position: int) -> str:
     return f"__field{position}"
 
 
-def _physical_lines(spark: SparkSession, entry: str, encoding: str) -> DataFrame:
-    """Every line of a file, blank ones too, as the column ``line``."""
-    text = F.decode(F.col("value").cast("binary"), java_encoding(encoding))
-    return spark.read.text(entry).select(
-        text.alias("line"),
-        F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__mono"),
-    )
-
-
 def _split_header(line: str, sep: str) -> list[str]:
     return _named(next(_csv.reader(io.StringIO(line.removeprefix("\ufeff")), delimiter=sep)))
 
@@ -87,64 +75,41 @@ def _named(values: Sequence[str | None]) -> list[str]:
     return names
 
 
-def _header_after_skip(
-    spark: SparkSession, entry: str, sep: str, encoding: str, skip_rows: int
-) -> tuple[list[str], int]:
-    """Header after ``skip_rows`` lines, and how many records the parser sees before it.
-
-    Blank lines count as lines but make no record.
-    """
-    lines = [r["line"].rstrip("\r") for r in _physical_lines(spark, entry, encoding).limit(skip_rows + 100).collect()]
-    left = [line for line in lines[skip_rows:] if line]
-    if not left:
-        raise ValueError(f"{entry}: no header after {skip_rows} lines")
-    return _split_header(left[0], sep), sum(line != "" for line in lines[:skip_rows])
-
-
-def _number_records(df: DataFrame) -> DataFrame:
-    """Add ``__record``: 1-based position of each row within its file.
-
-    Rows of one file block are contiguous in one partition and their
-    ``__mono`` ids rise in file order, so position = rows in earlier blocks of
-    the file + (id - first id of the block) + 1.
-    """
-    blocks = df.groupBy("__path", "__block").agg(
-        F.min("__mono").alias("__first"), F.count(F.lit(1)).alias("__n")
-    )
-    earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    joined = df.join(blocks.select("__path", "__block", "__first", "__before"), ["__path", "__block"])
-    record = F.col("__before") + (F.col("__mono") - F.col("__first")) + F.lit(1)
-    return joined.withColumn("__record", record.cast("long")).drop("__first", "__before")
-
-
-def _number_in_blocks(df: DataFrame) -> DataFrame:
-    """As ``_number_records``, for rows of which some have been left out since the scan."""
-    inside = Window.partitionBy("__path", "__block").orderBy("__mono")
-    ranked = df.withColumn("__mono", F.row_number().over(inside).cast("long"))
-    return _number_records(ranked).withColumn("__mono", F.col("__record"))
-
-
-def _read_skipping_lines(
-    spark: SparkSession, entry: str, sep: str, encoding: str, skip: Sequence[int]
-) -> tuple[list[str], DataFrame]:
-    """Header and records of a file without the listed 0-based physical lines.
+def _parsed_records(
+    spark: SparkSession, entries: Sequence[str], encodings: Sequence[str], sep: str, skip: Collection[int], multi_line: bool
+) -> list[tuple[list[str], DataFrame]]:
+    """Headers and the records under them, by position, with their entry, file and number.
 
-    The first line left that is not blank is the header; each later one is a
-    record, parsed with ``from_csv`` (no quoted line breaks in this mode).
+    Entries with the same header and encoding are read in one go.
     """
-    lines = _number_records(_physical_lines(spark, entry, encoding))
-    lines = lines.where(~(F.col("__record") - 1).isin(*skip)).where("line <> ''").drop("__record")
-    numbered = _number_in_blocks(lines)
-    first = numbered.where("__record = 1").select("line").first()
-    if first is None:
-        raise ValueError(f"{entry}: no header line left after skipping")
-    names = _split_header(first["line"], sep)
-    schema = ", ".join(f"`{n}` STRING" for n in _field_schema(len(names)).names)
-    row = F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'})
-    return names, numbered.where("__record > 1").select(
-        row.alias("__row"), "__path", "__block", "__mono", (F.col("__record") - 1).alias("__record")
-    ).select("__row.*", "__path", "__block", "__mono", "__record")
+    records = Records(spark, entries, skip, multi_line)
+    headers = records.first()
+    alike: dict[tuple, list[int]] = {}
+    for i, (entry, encoding) in enumerate(zip(entries, map(java_encoding, encodings))):
+        if i not in headers and skip:
+            raise ValueError(f"{entry}: no header after the lines to skip")
+        names = _split_header(headers[i].decode(encoding), sep) if i in headers else []
+        alike.setdefault((encoding, *names), []).append(i)
+    parts = []
+    for (encoding, *names), own in alike.items():
+        schema = ", ".join(f"`{n}` STRING" for n in _field_schema(len(names)).names)
+        row = F.from_csv(F.decode("value", encoding), schema, {"sep": sep, "quote": '"', "escape": '"'})
+        parts.append((names, records.read(own).where("number > 0").select(
+            row.alias("row"), F.col("entry").alias("__entry"), F.col("path").alias("__path"), F.col("number").alias("__record")
+        ).select("row.*", "__entry", "__path", "__record")))
+    return parts
+
+
+def _parsed_lines(spark: SparkSession, entries: Sequence[str], encodings: Sequence[str], sep: str) -> list[tuple[list[str], DataFrame]]:
+    """As ``_parsed_records`` for files where every line is a record, by Spark's own reader; no numbers."""
+    parts = []
+    for i, (entry, encoding) in enumerate(zip(entries, encodings)):
+        names = _named(_reader(spark, sep, encoding, header=False).csv(entry).first() or ())
+        rows = _reader(spark, sep, encoding, header=True).schema(_field_schema(len(names))).csv(entry)
+        parts.append((names, rows.select(
+            "*", F.lit(i).alias("__entry"), F.col("_metadata.file_path").alias("__path"), F.lit(None).cast("long").alias("__record")
+        )))
+    return parts
 
 
 def read_delimited(
@@ -166,13 +131,13 @@ def read_delimited(
     Parameters follow the export recipes: ``sep``, ``encoding`` (``utf8`` and
     ``latin1`` are accepted; one name, or one per list entry), ``dtype`` (column -> Spark type for declared
     columns; everything else stays a string), ``skip_rows`` (lines before the
-    header, per file; or a list of 0-based physical line numbers to drop, read
-    line by line), ``n_rows`` (data records kept per file). ``multi_line``
-    allows quoted line breaks but makes each file one task; switch it off for
-    large files without them. ``file_col``, ``record_col`` and ``order_col``
-    name optional columns for the source file, the 1-based record number in its
-    file and a sortable row-order struct. A missing path raises Spark's error,
-    and so does a row with more values than the header; a shorter row ends in
+    header, per file; or a list of 0-based physical line numbers to drop),
+    ``n_rows`` (data records kept per file). ``multi_line`` allows quoted line
+    breaks; switched off, every line is a record, and one scan by Spark's own reader
+    is enough unless rows are numbered or lines skipped. ``file_col``, ``record_col``
+    and ``order_col`` name optional columns for the source file, the 1-based record
+    number in its file and a sortable row-order struct. A missing path raises Spark's
+    error, and so does a row with more values than the header; a shorter row ends in
     nulls. Columns are named and aligned exactly as the headers write them.
     """
     entries = [paths] if isinstance(paths, str) else list(paths or [])
@@ -181,47 +146,25 @@ def read_delimited(
     encodings = [encoding] * len(entries) if isinstance(encoding, str) else list(encoding)
     if len(encodings) != len(entries):
         raise ValueError("read_delimited: one encoding per path expected")
-    skip_list = None if isinstance(skip_rows, int) else list(skip_rows)
-    if skip_list is not None:
-        skip_rows = 0
-    need_numbers = bool(record_col or n_rows is not None or skip_rows)
+    skip = range(skip_rows) if isinstance(skip_rows, int) else list(skip_rows)
+    if multi_line or skip or record_col or order_col or n_rows is not None:
+        parsed = _parsed_records(spark, entries, encodings, sep, skip, multi_line)
+    else:
+        parsed = _parsed_lines(spark, entries, encodings, sep)
     parts: list[tuple[list[str], DataFrame]] = []
-    for idx, (entry, encoding) in enumerate(zip(entries, encodings)):
-        before = 0
-        if skip_list is not None:
-            names, tagged = _read_skipping_lines(spark, entry, sep, encoding, skip_list)
-        else:
-            plain = _reader(spark, sep, encoding, multi_line, header=False)
-            if skip_rows:
-                names, records = _header_after_skip(spark, entry, sep, encoding, skip_rows)
-                before = records + 1
-            else:
-                names = _named(plain.csv(entry).first() or ())
-            reader = plain if skip_rows else _reader(spark, sep, encoding, multi_line, header=True)
-            tagged = reader.schema(_field_schema(len(names))).csv(entry).select(
-                "*",
-                F.col("_metadata.file_path").alias("__path"),
-                F.col("_metadata.file_block_start").alias("__block"),
-                F.monotonically_increasing_id().alias("__mono"),
-            )
-            if need_numbers:
-                tagged = _number_records(tagged).withColumn("__record", F.col("__record") - F.lit(before))
-        wanted = F.lit(True)
-        if before:
-            wanted = F.col("__record") > 0
-        if n_rows is not None:
-            wanted = wanted & (F.col("__record") <= F.lit(n_rows))
+    for names, tagged in parsed:
+        wanted = F.lit(True) if n_rows is None else F.col("__record") <= F.lit(n_rows)
         # One condition, so that rows left out are never judged.
         too_long = F.raise_error(F.concat(F.lit(f"more than {len(names)} values in a row of "), "__path"))
         tagged = tagged.where(
             F.when(wanted & F.col(_EXTRA).isNotNull(), too_long.cast("boolean")).otherwise(wanted)
         )
-        parts.append((names, tagged.withColumn("__entry", F.lit(idx))))
+        parts.append((names, tagged))
 
     # Columns align by exact name; positions stand for names until the end, since
     # Spark would take names that differ only in case for the same.
     all_names = list(dict.fromkeys(n for names, _ in parts for n in names))
-    meta = ["__entry", "__path", "__block", "__mono", *(["__record"] if "__record" in parts[0][1].columns else [])]
+    meta = ["__entry", "__path", "__record"]
     tokens = list(null_tokens)
     out = None
     for names, tagged in parts:
@@ -242,8 +185,7 @@ def read_delimited(
             F.struct(
                 F.col("__entry").alias("entry"),
                 F.col("__path").alias("path"),
-                F.col("__block").alias("block"),
-                F.col("__mono").alias("row"),
+                F.col("__record").alias("record"),
             ).alias(order_col)
         )
     data = []

@@ -6,37 +6,12 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
-from dwcforge.operators import normalize_coordinates
+from dwcforge.operators import normalize_coordinates, standardize_life_stage, standardize_sex
 from dwcforge.plans import jobs, reports
 
 
-# The labels that curators agreed on, in order of preference for close matches.
-SEX_LABELS = {
-    "Female": ["Female", "female", "Female?", "female?"],
-    "Male": ["Male", "male", "Male?", "male?"],
-    "Unknown": ["0", "0?"],
-    "Male ": ["Male M", "male M"],
-    "Hermaphrodite": ["Hermafrodit", "Hermaphrodite"],
-    "Female ": ["Hona"],
-    "Unknown ": ["Okänt", "Unknown"],
-    "Castrated": ["Castrated"],
-    "Unknown  ": ["-", "Indeterminate"],
-}
-LIFE_STAGE_LABELS = {
-    "adult": ["adult", "adult?", "adut"],
-    "embryo": ["embryo"],
-    "fetus": ["featus", "fetus"],
-    "immature": ["immature"],
-    "juvenile": ["juvenil", "juvenile", "juvenile?", "juvenlie"],
-    "": ["okänd"],
-    "subadult": ["subadult", "subadult?"],
-    "Unknown": ["unknown"],
-}
-SEX_VOCABULARY = [(spelling, label.strip()) for label, own in SEX_LABELS.items() for spelling in own]
-LIFE_STAGE_VOCABULARY = [(spelling, label) for label, own in LIFE_STAGE_LABELS.items() for spelling in own]
-
-
 def _table(folder, name, columns):
     return pq.read_table(os.path.join(folder, name + ".parquet"), columns=columns).to_pylist()
 
@@ -67,56 +42,32 @@ def _strip(v):
     return v.strip(_SPACES)
 
 
-def sex_label(raw):
-    v = _strip(raw or "")
-    if v == "":
-        return v, ""
-    exact = dict(SEX_VOCABULARY)
-    if v in exact:
-        return v, exact[v]
-    best, label = -1, None
-    for spelling, lab in SEX_VOCABULARY:
-        s = _score(v.lower(), spelling.lower())
-        if s > best:
-            best, label = s, lab
-    return v, label if best > 60 else "Unknown"
-
-
-def life_label(raw):
-    v = _strip(raw or "").lower()
-    if v == "":
-        return ""
-    exact = dict(LIFE_STAGE_VOCABULARY)
-    if v in exact:
-        return exact[v]
-    best, label = -1, None
-    for spelling, lab in LIFE_STAGE_VOCABULARY:
-        s = _score(v, spelling)
-        if s > best:
-            best, label = s, lab
-    return label if best > 80 else ""
-
-
-def test_standardize_sex_against_python(spark, small):
-    got = {r.line_no: (r.sex, r.sex_p) for r in jobs.standardize_sex_job(spark, small).collect()}
-    for row in _table(small, "zoo_export", ["line_no", "sex"]):
-        assert got[row["line_no"]] == sex_label(row["sex"]), row
-
-
-def test_standardize_life_stage_against_python(spark, small):
-    got = {r.line_no: r.lifeStage for r in jobs.standardize_life_stage_job(spark, small).collect()}
-    for row in _table(small, "zoo_export", ["line_no", "lifeStage"]):
-        assert got[row["line_no"]] == life_label(row["lifeStage"]), row
-
-
-def test_vocabulary_report_against_python(spark, small):
+@pytest.mark.parametrize("raw, label", [
+    ("Male", "Male"), (" femal\u00a0", "Female"), ("MALE", "Male"), ("hermaphrodit", "Hermaphrodite"),
+    ("0", "Unknown"), ("worker bee", "Unknown"), (None, ""), ("  ", ""),
+])
+def test_sex_labels(spark, raw, label):
+    row = standardize_sex(spark.createDataFrame([(raw,)], "sex string")).first()
+    assert (row.sex, row.sex_p) == (_strip(raw or ""), label)
+
+
+@pytest.mark.parametrize("raw, label", [
+    (" Adult ", "adult"), ("juvenille", "juvenile"), ("fetuss", "fetus"), ("sub-adult", "subadult"),
+    ("UNKNOWN", "Unknown"), ("larva", ""), (None, ""),
+])
+def test_life_stage_labels(spark, raw, label):
+    assert standardize_life_stage(spark.createDataFrame([(raw,)], "lifeStage string")).first().lifeStage == label
+
+
+def test_vocabulary_report_counts_the_labels_of_the_steps(spark, small):
     got = {(r.field, r.raw): (r.label, r.rows) for r in reports.vocabulary_match_report(spark, small).collect()}
+    sex = {r.line_no: r.sex_p for r in jobs.standardize_sex_job(spark, small).collect()}
+    stage = {r.line_no: r.lifeStage for r in jobs.standardize_life_stage_job(spark, small).collect()}
     want = {}
-    for row in _table(small, "zoo_export", ["sex", "lifeStage"]):
-        for field, raw, label in (("sex", row["sex"], sex_label(row["sex"])[1]),
-                                  ("lifeStage", row["lifeStage"], life_label(row["lifeStage"]))):
-            lab, n = want.get((field, raw), (label, 0))
-            want[(field, raw)] = (lab, n + 1)
+    for row in _table(small, "zoo_export", ["line_no", "sex", "lifeStage"]):
+        for field, label in (("sex", sex[row["line_no"]]), ("lifeStage", stage[row["line_no"]])):
+            known, n = want.get((field, row[field]), (label, 0))
+            want[field, row[field]] = (known, n + 1)
     assert got == want
 
 

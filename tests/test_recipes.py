@@ -71,11 +71,11 @@ def test_dataset_without_media_source_and_with_a_failing_lookup(spark):
         "merges": [{"source": "broken", "left_on": "catalogNumber", "right_on": "catalogNumber"}],
     }
     inputs = {"occurrence": _specimens(spark), "broken": _specimens(spark)}
-    result = build_dataset(spark, config, inputs)
+    result = build_dataset(spark, config, inputs, strict=False)
     assert result.core.count() == 3
     assert result.media.columns == ["identifier", "occurrenceID"] and result.media.count() == 0
     with pytest.raises(ValueError):
-        build_dataset(spark, config, inputs, strict=True)
+        build_dataset(spark, config, inputs)
 
 
 def test_sink_settings_are_checked_before_writing(spark, scratch):
