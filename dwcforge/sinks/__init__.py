@@ -10,10 +10,11 @@ from .archive import (
     write_archives,
 )
 from .delimited import read_back, write_delimited, write_options
+from .keyed import KeyedTable, refresh
 from .table import JdbcTable, LoadReport, ParquetTable, conform_to_table, copy_table, insert_if_absent
 
 __all__ = [
     "ArchiveRefused", "ArchiveReport", "ArchiveSetReport", "write_archives", "check_core_key", "check_metadata", "write_archive",
     "read_back", "write_delimited", "write_options",
-    "JdbcTable", "LoadReport", "ParquetTable", "conform_to_table", "copy_table", "insert_if_absent",
+    "KeyedTable", "refresh", "JdbcTable", "LoadReport", "ParquetTable", "conform_to_table", "copy_table", "insert_if_absent",
 ]

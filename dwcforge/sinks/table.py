@@ -62,6 +62,9 @@ class LoadReport:
 class ParquetTable:
     """A stored table kept as a Parquet folder that is only appended to."""
 
+    #: Whether stored keys can be looked up without reading all of them.
+    by_key = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
@@ -71,7 +74,8 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def keys(self, key: str) -> DataFrame:
+    def keys(self, key: str, rows: DataFrame | None = None) -> DataFrame:
+        """Stored keys, at least those that ``rows`` may have."""
         return self.read().select(F.col(quoted(key)).alias("__k"))
 
     def append(self, rows: DataFrame) -> None:
@@ -98,7 +102,7 @@ class JdbcTable:
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 
-    def keys(self, key: str) -> DataFrame:
+    def keys(self, key: str, rows: DataFrame | None = None) -> DataFrame:
         query = f"(SELECT {key} AS __k FROM {self.table}) stored_keys"
         return self.spark.read.jdbc(self.url, query, properties=self.properties)
 
@@ -116,7 +120,8 @@ def insert_if_absent(
 ) -> LoadReport:
     """Append to the stored table the first incoming row of each key not stored yet.
 
-    ``table`` is a Parquet folder path or a ``ParquetTable`` / ``JdbcTable``.
+    ``table`` is a Parquet folder path or a ``ParquetTable`` / ``KeyedTable`` / ``JdbcTable``.
+    Loads into a ``KeyedTable`` read only the part of the store that their keys fall into.
     Stored rows are never changed. Keys compare exactly; null keys are not
     loaded. Incoming columns the table lacks are dropped and table columns the
     rows lack are null. Two jobs run: one materialises the rows to add with a
@@ -131,8 +136,10 @@ def insert_if_absent(
     firsts = drop_duplicate_rows(counted, key, order)
     firsts = firsts.observe(seen_keys, F.count_if(k.isNotNull()).alias("keys")).where(k.isNotNull())
     shaped = _shape_like(firsts, stored.schema)
-    absent = shaped.join(target.keys(key), k == F.col("__k"), "left_anti")
     checkpoint_root(spark)
+    if isinstance(target, ParquetTable) and target.by_key:
+        shaped = shaped.checkpoint(eager=True)  # its keys are read first, to tell where to look
+    absent = shaped.join(target.keys(key, shaped), k == F.col("__k"), "left_anti")
     # The anti-join reads the table being appended to: materialise it first.
     frozen = absent.checkpoint(eager=True)
     rows_in = int(seen_in.get["rows"])
@@ -141,9 +148,9 @@ def insert_if_absent(
         "load %r: %d rows in, %d distinct keys, %d duplicates (%d null keys)",
         target, rows_in, distinct, rows_in - distinct, int(seen_in.get["null_keys"]),
     )
-    inserted_obs = Observation("load_inserted")
-    target.append(frozen.observe(inserted_obs, F.count(F.lit(1)).alias("n")))
-    inserted = int(inserted_obs.get["n"])
+    inserted = frozen.count()
+    if inserted:
+        target.append(frozen)
     log.info("load %r: %d rows inserted", target, inserted)
     return LoadReport(rows_in, distinct, rows_in - distinct, inserted)
 

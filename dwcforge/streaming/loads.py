@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..session import checkpoint_root
-from ..sinks.table import insert_if_absent
+from ..sinks.table import ParquetTable, insert_if_absent
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def start_insert_stream(
     spark: SparkSession,
     lines: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
-    table_path: str,
+    table: str | ParquetTable,
     key: str,
     order: Sequence[str],
     checkpoint: str,
@@ -41,7 +41,7 @@ def start_insert_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = prepare(batch)
-        report = insert_if_absent(spark, prepared, table_path, key, list(order))
+        report = insert_if_absent(spark, prepared, table, key, list(order))
         log.info("batch %d: %d rows inserted, %d repeated", batch_id, report.inserted, report.duplicates)
 
     writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
