@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import operators as O
+from ..session import written
 from ..sinks.archive import ArchiveRefused, write_archive, write_archives
 from ..sinks.delimited import write_delimited
 from ..sinks.table import JdbcTable, LoadReport, ParquetTable, insert_if_absent
@@ -67,6 +68,10 @@ def read_source(spark: SparkSession, source: Mapping) -> DataFrame:
 
     ``position_col`` names a column for each record's place (from 1) in all files
     together, in list order; steps that go by file order take it as ``order_by``.
+
+    Lookups and sinks read a source several times, so its rows are parsed once and
+    written to the shared folder. Names that differ only in case can't be stored
+    side by side; such a source is parsed each time.
     """
     ex = source.get("extract") or {}
     paths = ex.get("srcFilePath")
@@ -87,7 +92,8 @@ def read_source(spark: SparkSession, source: Mapping) -> DataFrame:
     )
     if position:
         rows = dense_positions(rows, *helpers.values(), position).drop(*(v for k, v in helpers.items() if not ex.get(k)))
-    return rows
+    distinct = len({c.lower() for c in rows.columns}) == len(rows.columns)
+    return written(rows, "source") if distinct and rows.columns else rows
 
 
 def check_sink_settings(config: Mapping) -> None:
