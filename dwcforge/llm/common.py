@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from dwcforge.session import checkpoint_root
+from dwcforge.session import checkpoint_root, written
 
 SLICE_BYTES = 1 << 20
 
@@ -21,17 +21,6 @@ def shared_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, label: str, **options: str) -> DataFrame:
-    """Write ``df`` once to the shared folder, with Spark's Parquet ``options``, and read it back.
-
-    This cuts the lineage: whatever reads the result again, or loses an executor
-    while doing so, reads files and does not repeat the work before them.
-    """
-    path = shared_path(df.sparkSession, label)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
