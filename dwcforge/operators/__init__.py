@@ -46,6 +46,7 @@ from .values import (
     split_and_explode,
     standardize_life_stage,
     standardize_sex,
+    standardize_sex_and_life_stage,
 )
 
 __all__ = [
@@ -61,5 +62,5 @@ __all__ = [
     "ordered_string_agg",
     "dms_coordinates", "dynamic_properties", "fuzzy_merge_columns", "normalize_coordinates",
     "normalize_timestamp", "partial_date", "split_and_explode", "standardize_life_stage",
-    "standardize_sex",
+    "standardize_sex", "standardize_sex_and_life_stage",
 ]

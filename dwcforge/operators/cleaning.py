@@ -8,7 +8,7 @@ mention their input once, so optimized plans stay small.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from ..functions.text import (
     squash_whitespace_sql,
     strip_token,
 )
-from .frame import Columns, quoted, rebuild, replace_or_append, require, with_exact, with_sql
+from .frame import Columns, chosen, quoted, rebuild, replace_or_append, require, with_exact, with_sql
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +78,18 @@ def occurrence_id(
     return rebuild(df, build)
 
 
-def trim_value(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Strip ``value`` (its last character repeatable) and adjacent whitespace from both ends."""
+def trim_value(df: DataFrame, column: str, value: str, only: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    """Strip ``value`` (its last character repeatable) and adjacent whitespace from both ends.
+
+    With ``only``, for example ``{"collection": ["birds"]}``, other rows keep their value.
+    """
     require(df, [column], ValueError, "trim_value")
-    return with_exact(df, lambda c: {column: strip_token(c[column], value)})
+
+    def upd(c: Columns):
+        trimmed = strip_token(c[column], value)
+        return {column: F.when(chosen(c, only), trimmed).otherwise(c[column]) if only else trimmed}
+
+    return with_exact(df, upd)
 
 
 def replace_values(

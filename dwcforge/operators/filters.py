@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frame import Columns
+from .frame import Columns, chosen
 
 log = logging.getLogger(__name__)
 
@@ -17,13 +18,17 @@ def _col(df: DataFrame, name: str):
     return cols, cols[name]
 
 
-def drop_empty_rows(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose value is null or ''; whitespace-only values stay."""
+def drop_empty_rows(df: DataFrame, column: str, only: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    """Drop rows whose value is null or ''; whitespace-only values stay.
+
+    With ``only``, for example ``{"collection": ["birds"]}``, other rows stay in any case.
+    """
     if column not in df.columns:
         log.warning("drop_empty_rows: column %r absent, step skipped", column)
         return df
     cols, c = _col(df, column)
-    return cols.restore(cols.frame.where(c.cast("string") != F.lit("")))
+    filled = c.cast("string") != F.lit("")
+    return cols.restore(cols.frame.where(filled | ~chosen(cols, only) if only else filled))
 
 
 def _match_filter(df: DataFrame, column: str, pattern: str, keep: bool) -> DataFrame:

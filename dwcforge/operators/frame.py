@@ -11,7 +11,7 @@ caller's ``spark.sql.caseSensitive`` is left alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +141,15 @@ def with_sql(df: DataFrame, updates: dict[str, str], fallback: Callable[[Columns
     return df.selectExpr(*[f"{updates[n]} AS {quoted(n)}" if n in updates else quoted(n) for n in names])
 
 
+def chosen(cols: Columns, only: Mapping[str, Iterable[str]]) -> Column:
+    """True for rows that hold, in each column that ``only`` names, one of its values."""
+    require(cols, only, KeyError, "only")
+    out = F.lit(True)
+    for name, values in only.items():
+        out = out & F.coalesce(cols[name].isin(*values), F.lit(False))
+    return out
+
+
 def require(df_or_cols: DataFrame | Columns, names: Iterable[str], error=KeyError, what: str = "") -> None:
     """Raise ``error`` naming the columns that are absent."""
     present = df_or_cols.names if isinstance(df_or_cols, Columns) else df_or_cols.columns

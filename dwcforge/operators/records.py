@@ -149,6 +149,7 @@ def collapse_synonyms(
     order: str = "line_no",
     target: str = "taxonRemarks",
     sep: str = " | ",
+    bucket_rows: int = DEFAULT_FILL_BUCKET,
 ) -> DataFrame:
     """Fold continuation lines into their specimen.
 
@@ -157,9 +158,12 @@ def collapse_synonyms(
     ``species, author`` with commas and spaces stripped from both ends; the
     remarks are joined in order with ``sep`` into ``target``. Every other
     column takes its first non-null value. The key comes first, ``target`` last.
+
+    Lines are folded per (key, order bucket) first, which splits a key with very
+    many lines over many tasks, then the few folded lines of each key.
     """
     require(df, [key, species, author, order], KeyError, "collapse_synonyms")
-    filled = forward_fill(df, key, order)
+    filled = forward_fill(df, key, order, bucket_rows)
     cols = Columns(filled)
     k, o = cols[key], cols[order]
     sp = F.coalesce(cols[species].cast("string"), F.lit(""))
@@ -172,9 +176,16 @@ def collapse_synonyms(
         ],
         remark.alias("__remark"),
     )
-    others = [(n, t) for n, t in zip(cols.names, cols.temp) if n != key]
-    aggs = [F.min_by(F.col(quoted(t)), F.when(F.col(quoted(t)).isNotNull(), o)).alias(n) for n, t in others]
-    aggs.append(
-        _join_in_order(F.collect_list(F.struct(o.alias("o"), F.col("__remark").alias("v"))), sep).alias(target)
+    others = [(n, F.col(quoted(t))) for n, t in zip(cols.names, cols.temp) if n != key]
+    # Each value travels with its place, so that the second stage can tell which came first.
+    parts = [
+        F.min_by(F.struct(v.alias("v"), o.alias("o")), F.when(v.isNotNull(), o)).alias(f"p{i}")
+        for i, (_, v) in enumerate(others)
+    ]
+    remarks = F.collect_list(F.struct(o.alias("o"), F.col("__remark").alias("v")))
+    folded = base.groupBy(k.alias("k"), F.floor(o / F.lit(bucket_rows)).alias("b")).agg(
+        *parts, _join_in_order(remarks, sep).alias("r")
     )
-    return base.groupBy(k.alias(key)).agg(*aggs)
+    firsts = [F.min_by(F.col(f"p{i}")["v"], F.col(f"p{i}")["o"]).alias(n) for i, (n, _) in enumerate(others)]
+    joined = _join_in_order(F.collect_list(F.struct(F.col("b").alias("o"), F.col("r").alias("v"))), sep)
+    return folded.groupBy(F.col("k").alias(key)).agg(*firsts, joined.alias(target))

@@ -73,6 +73,37 @@ def standardize_life_stage(df: DataFrame, column: str = "lifeStage", threshold:
     return _label_distinct(step, column, column, lambda v: v, LIFE_STAGE_VOCABULARY, threshold, "", False)
 
 
+def standardize_sex_and_life_stage(
+    df: DataFrame, sex: str = "sex", sex_target: str = "sex_p", life_stage: str = "lifeStage"
+) -> DataFrame:
+    """``standardize_sex`` and ``standardize_life_stage`` in one pass over the distinct values of both columns.
+
+    One table holds a label for each distinct (column, value), and both columns look
+    up theirs in it, so the input is read once for the labels and once for the rows.
+    """
+    require(df, [sex, life_stage], KeyError, "standardize_sex_and_life_stage")
+    text = {
+        sex: lambda c: strip_whitespace(F.coalesce(c[sex].cast("string"), F.lit(""))),
+        life_stage: lambda c: F.lower(strip_whitespace(F.coalesce(c[life_stage].cast("string"), F.lit("")))),
+    }
+    step = with_exact(df, lambda c: {name: value(c) for name, value in text.items()})
+    if needs_exact_names([*step.columns, sex_target, "__k", "__label"]):
+        return standardize_life_stage(standardize_sex(step, sex, sex_target), life_stage)
+    # The column's mark is part of the key, so both lookups join the very same table.
+    keys = {name: F.concat(F.lit(mark), F.col(quoted(name))) for name, mark in ((sex, "s"), (life_stage, "l"))}
+    marked = step.select(F.explode(F.array(*keys.values())).alias("__k")).distinct()
+    value = F.substring("__k", 2, 1 << 30)
+    labels = marked.select(
+        "__k",
+        F.when(F.col("__k").startswith("s"), vocabulary_label(value, F.lower(value), SEX_VOCABULARY, 60, "Unknown", True))
+        .otherwise(vocabulary_label(value, value, LIFE_STAGE_VOCABULARY, 80, "", False)).alias("__label"),
+    )
+    for name, target in ((sex, sex_target), (life_stage, life_stage)):
+        joined = step.join(labels, keys[name] == F.col("__k"), "left").drop("__k")
+        step = joined.withColumn(target, F.col("__label")).drop("__label")
+    return step
+
+
 def fuzzy_merge_columns(df: DataFrame, first: str, second: str, target: str, threshold: int = 80) -> DataFrame:
     """Equal values give one; a case-sensitive score >= ``threshold`` gives the second; else both."""
     require(df, [first, second], KeyError, "fuzzy_merge_columns")

@@ -133,44 +133,47 @@ def zoology_config(collection: str | None) -> dict:
     return config
 
 
-def birds_mammals_config(collection: str) -> dict:
-    """Bird or mammal export: standardised sex and life stage, one row per occurrenceID, no images."""
-    clean_then_id = [_step("clean_whitespace"), _step("generate_occ_id_triplet")]
-    blank_first = collection == "birds"
-    steps = []
-    if blank_first:
-        steps.append(_step("drop_empty_rows", column_to_check="catalogNumber"))
-    steps += clean_then_id + [
-        _step("clean_column_sex"),
-        _step("clean_column_lifestage"),
-        _step("trim_value", column="month", value="00"),
-        _step("trim_value", column="day", value="00"),
-    ]
-    if blank_first:
-        steps += [_step("trim_value", column="modified", value="00"), _step("trim_value", column="modified", value="-")]
-    steps += [
-        _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
-        _step("convert_date_columns", date_column="modified"),
-        _step("trim_value", column="dateIdentified", value="-"),
-    ]
-    if not blank_first:
-        steps.append(_step("drop_empty_rows", column_to_check="catalogNumber"))
-    steps += [_step("drop_duplicate_rows"), _step("drop_unmapped_columns")]
-    return {
-        "dataset": collection,
+def birds_mammals_config(collection: str | None) -> dict:
+    """Bird and mammal exports: standardised sex and life stage, one row per occurrenceID, no images.
+
+    With ``collection=None`` both are published in one run; the steps that only one
+    of them takes then name it.
+    """
+    birds, mammals = {"only": {"collection": ["birds"]}}, {"only": {"collection": ["mammals"]}}
+    config = {
+        "dataset": collection or "birds_mammals",
         "occurrence": {
             "mapping": {"createdDate": "modified"},
-            "defaults": {**_defaults(collection), "kingdom": "Animalia"},
+            "defaults": {**_defaults(_code(collection)), "kingdom": "Animalia"},
             "order_by": "line_no",
-            "transformations": steps,
+            "transformations": [
+                # Birds lose rows without a number as exported, mammals as cleaned.
+                _step("drop_empty_rows", column_to_check="catalogNumber", **birds),
+                _step("clean_whitespace"),
+                _step("generate_occ_id_triplet"),
+                _step("standardize_sex_and_life_stage"),
+                _step("trim_value", column="month", value="00"),
+                _step("trim_value", column="day", value="00"),
+                _step("trim_value", column="modified", value="00", **birds),
+                _step("trim_value", column="modified", value="-", **birds),
+                _step("create_date", col_year="year", col_month="month", col_day="day", col_date="eventDate"),
+                _step("convert_date_columns", date_column="modified"),
+                _step("trim_value", column="dateIdentified", value="-"),
+                _step("drop_empty_rows", column_to_check="catalogNumber", **mammals),
+                _step("drop_duplicate_rows"),
+                _step("drop_unmapped_columns"),
+            ],
             "unmapped": ["expeditionName"],
             "load": {"database_table_pk_column": "occurrenceID", "order_by": "line_no",
-                     "dwc_fields": [*BIRDS_MAMMALS_FIELDS, "line_no"]},
+                     "dwc_fields": [*BIRDS_MAMMALS_FIELDS, "line_no"] + ([] if collection else ["collectionCode"])},
         },
         # No image source: the extension is empty, with the mapped media columns.
         "multimedia": {"mapping": {"ImageFileName": "identifier", "photographer": "creator",
                                    "caption": "description", "licence": "license"}},
     }
+    if collection is None:
+        config["dataset_column"] = "collectionCode"
+    return config
 
 
 _FOSSIL_MAPPING = {
@@ -372,6 +375,11 @@ def birds_mammals_inputs(spark: SparkSession, folder: str, collection: str) -> d
     return {"occurrence": read_table(spark, folder, "zoo_export").where(F.col("collection") == collection)}
 
 
+def birds_mammals_family_inputs(spark: SparkSession, folder: str, collections=BIRDS_MAMMALS) -> dict[str, DataFrame]:
+    """Birds and mammals at once: one filtered pass over the export."""
+    return {"occurrence": read_table(spark, folder, "zoo_export").where(F.col("collection").isin(*collections))}
+
+
 def fossil_inputs(spark: SparkSession, folder: str, collection: str) -> dict[str, DataFrame]:
     exp = read_table(spark, folder, "fossil_export").where(F.col("collection") == collection)
     inputs = {"occurrence": exp}
@@ -452,12 +460,13 @@ def collection_tables(spark: SparkSession, folder: str, dataset: str) -> Dataset
 
 
 def family_tables(spark: SparkSession, folder: str, family: str) -> DatasetResult:
-    """Lazy core and media of a whole family ("zoology" or "cryptogams") in one pass."""
-    if family == "zoology":
-        return build_dataset(spark, zoology_config(None), zoology_family_inputs(spark, folder), strict=True)
-    if family == "cryptogams":
-        return build_dataset(spark, cryptogam_config(None), cryptogam_family_inputs(spark, folder), strict=True)
-    raise KeyError(family)
+    """Lazy core and media of a whole family ("zoology", "birds_mammals" or "cryptogams") in one pass."""
+    make_config, make_inputs = {
+        "zoology": (zoology_config, zoology_family_inputs),
+        "birds_mammals": (birds_mammals_config, birds_mammals_family_inputs),
+        "cryptogams": (cryptogam_config, cryptogam_family_inputs),
+    }[family]
+    return build_dataset(spark, make_config(None), make_inputs(spark, folder), strict=True)
 
 
 def published_core(spark: SparkSession, folder: str, datasets: tuple[str, ...]) -> DataFrame:

@@ -79,7 +79,7 @@ def _steps() -> dict[str, Callable[..., DataFrame]]:
         "select_matched_string": lambda df, r, column_to_check, string_to_match: O.select_matched_string(
             df, column_to_check, string_to_match
         ),
-        "drop_empty_rows": lambda df, r, column_to_check: O.drop_empty_rows(df, column_to_check),
+        "drop_empty_rows": lambda df, r, column_to_check, only=None: O.drop_empty_rows(df, column_to_check, only),
         "generate_dms_coordinates_column": lambda df, r, degrees_column_name, minutes_column_name,
         seconds_column_name, direction_column_name, dms_column_name: O.dms_coordinates(
             df, degrees_column_name, minutes_column_name, seconds_column_name, direction_column_name, dms_column_name
@@ -95,7 +95,7 @@ def _steps() -> dict[str, Callable[..., DataFrame]]:
         ),
         "update_coordinates": lambda df, r, coordinate_column: O.normalize_coordinates(df, coordinate_column),
         "create_dynamicproperties": lambda df, r, list_of_columns: O.dynamic_properties(df, list_of_columns),
-        "trim_value": lambda df, r, column, value: O.trim_value(df, column, value),
+        "trim_value": lambda df, r, column, value, only=None: O.trim_value(df, column, value, only),
         "pal_move_continents": lambda df, r, **p: O.move_continents(df),
         "pal_move_oceans": lambda df, r, **p: O.move_oceans(df),
         "pal_adhoc_transform": lambda df, r, **p: O.fossil_fields(df),
@@ -130,6 +130,7 @@ def _steps() -> dict[str, Callable[..., DataFrame]]:
                 df, source_col, target_col, entities
             ),
             "normalize_nulls": lambda df, r, **p: O.normalize_nulls(df),
+            "standardize_sex_and_life_stage": lambda df, r, **p: O.standardize_sex_and_life_stage(df),
         }
     )
     return s

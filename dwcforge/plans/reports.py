@@ -283,15 +283,15 @@ ALL_DATASETS = C.ZOOLOGY + C.BIRDS_MAMMALS + ("animals", "plants") + C.CRYPTOGAM
 def all_collections_core(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Union of every collection's published core: collection, occurrenceID, catalogNumber, eventDate.
 
-    ``extra`` names further core columns to keep. Zoology and cryptogams are
-    built as families (one pass each); the others one dataset at a time.
+    ``extra`` names further core columns to keep. Zoology, birds and mammals, and
+    cryptogams are built as families (one pass each); the others one dataset at a time.
     """
     fields = ["occurrenceID", "catalogNumber", "eventDate", *extra]
     parts = [
         C.family_tables(spark, folder, family).core.select(F.col("collectionCode").alias("collection"), *fields)
-        for family in ("zoology", "cryptogams")
+        for family in ("zoology", "birds_mammals", "cryptogams")
     ]
-    for d in C.BIRDS_MAMMALS + ("animals", "plants", "vascular", "pollen"):
+    for d in ("animals", "plants", "vascular", "pollen"):
         parts.append(C.collection_tables(spark, folder, d).core.select(F.lit(d).alias("collection"), *fields))
     return _union(parts)
 

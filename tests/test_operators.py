@@ -28,6 +28,18 @@ def test_collapse_synonyms_joins_remarks_in_line_order(spark):
     }
 
 
+@pytest.mark.parametrize("bucket_rows", [1, 2, 7, 1000])
+def test_specimens_with_many_lines_fold_alike_in_buckets_of_any_size(spark, bucket_rows):
+    # Made-up specimens: one of 40 lines, whose place is first named in line 13.
+    lines = [(i, "A" if i == 1 else None, f"s{i}", None, "Öland" if i in (13, 14) else None) for i in range(1, 41)]
+    lines += [(41, "B", None, "Berg", "Skåne"), (42, "A", "again", None, "late")]
+    df = spark.createDataFrame(lines, "line_no long, nr string, taxon string, who string, place string").repartition(5)
+    found = {r.nr: r for r in O.collapse_synonyms(df, "nr", "taxon", "who", bucket_rows=bucket_rows).collect()}
+    assert found["A"].taxonRemarks == " | ".join([*(f"s{i}" for i in range(1, 41)), "again"])
+    assert (found["A"].line_no, found["A"].place, found["A"].taxon) == (1, "Öland", "s1")
+    assert (found["B"].taxonRemarks, found["B"].place, len(found)) == ("Berg", "Skåne", 2)
+
+
 def test_clean_whitespace_covers_unicode_spaces_and_chosen_columns(spark):
     df = spark.createDataFrame([(1, "\u00a0river\t \u2003bank\n", " k "), (2, "\n\t", None)], "n long, place string, code string")
     assert O.clean_whitespace(df).collect() == [(1, "river bank", "k"), (2, "", None)]
@@ -48,6 +60,29 @@ def test_standardize_life_stage_needs_more_than_eighty(spark):
     assert [r.lifeStage for r in O.standardize_life_stage(df).collect()] == list(stages.values())
 
 
+def test_both_vocabularies_in_one_pass_label_as_the_single_steps(spark):
+    values = ["Hona", " male?", "juvenlie", "-", "SUBADULT ", "", None, "sx", "l", "okänd", "Female", "qqq"]
+    df = spark.createDataFrame([(i, a, b) for i, a in enumerate(values) for b in values], "n int, sex string, lifeStage string")
+    single = O.standardize_life_stage(O.standardize_sex(df))
+    both = O.standardize_sex_and_life_stage(df)
+    assert both.columns == single.columns
+    assert rows(both) == rows(single)
+    clashing = O.standardize_sex_and_life_stage(df.withColumnRenamed("n", "SEX_P"))
+    assert rows(clashing) == rows(single)
+
+
+def test_steps_for_some_rows_leave_the_others_as_they_are(spark):
+    df = spark.createDataFrame(
+        [("birds", "2000", ""), ("birds", "2000", "1"), ("mammals", "2000", ""), (None, "2000", None)],
+        "collection string, year string, nr string",
+    )
+    only = {"collection": ["birds", "bats"]}
+    assert rows(O.drop_empty_rows(df, "nr", only)) == rows(df.where("collection is null or collection <> 'birds' or nr = '1'"))
+    assert [r.year for r in O.trim_value(df, "year", "00", only).collect()] == ["2", "2", "2000", "2000"]
+    with pytest.raises(KeyError):
+        O.drop_empty_rows(df, "nr", {"kind": ["birds"]})
+
+
 def test_fuzzy_merge_takes_the_second_of_two_close_names(spark):
     pairs = [("Linnaeus", "Linnæus"), ("Retzius", "Thunberg"), (None, "Lovén"), ("Lovén", None)]
     df = spark.createDataFrame(pairs, "author string, authority string")
