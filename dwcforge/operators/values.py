@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.coordinates import dms_text, regular_dms_text
 from ..functions.dates import date_part, normalize_timestamp_text, partial_date_from_parts
-from ..functions.similarity import similarity_score
+from ..functions.similarity import reaches_score
 from ..functions.text import regex_literal, strip_whitespace
 from ..functions.vocabulary import LIFE_STAGE_VOCABULARY, SEX_VOCABULARY, vocabulary_label
 from .frame import Columns, needs_exact_names, quoted, require, with_exact
@@ -119,7 +119,7 @@ def fuzzy_merge_columns(df: DataFrame, first: str, second: str, target: str, thr
         a, b = c[_TMP + "a"], c[_TMP + "b"]
         joined = strip_whitespace(F.concat(a, F.lit(" "), b))
         return {
-            target: F.when(a == b, a).when(similarity_score(a, b) >= threshold, b).otherwise(joined)
+            target: F.when(a == b, a).when(reaches_score(a, b, threshold), b).otherwise(joined)
         }
 
     return with_exact(step, upd).drop(_TMP + "a", _TMP + "b")

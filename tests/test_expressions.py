@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwcforge.functions.coordinates import regular_dms_text
 from dwcforge.functions.dates import normalize_timestamp_text
-from dwcforge.functions.similarity import similarity_score
+from dwcforge.functions.similarity import lcs_length, reaches_score, similarity_score
 from dwcforge.functions.text import squash_whitespace, strip_token
 
 
@@ -115,3 +116,24 @@ def test_extra_formats_are_tried_for_other_notations(spark):
     values = ["09/08/2023", "31/02/2023", "2024-03", "junk"]
     got = _one(spark, values, lambda c: normalize_timestamp_text(c, ("d/M/yyyy",)))
     assert got == ["2023-08-09T00:00:00.000Z", "31/02/2023", "2024-03-01T00:00:00.000Z", "junk"]
+
+
+def test_long_texts_share_the_same_characters_as_cell_by_cell(spark):
+    make = random.Random(5)
+    alphabet = "abcé𝔸0\\E\uffff]^"
+    pairs = [
+        ("".join(make.choices(alphabet, k=make.choice([0, 1, 61, 63, 130]))), "".join(make.choices(alphabet, k=n)))
+        for n in (0, 1, 31, 32, 33, 61, 62, 63, 124, 125, 190) for _ in range(8)
+    ]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    found = df.select("a", "b", lcs_length(F.col("a"), F.col("b"))).collect()
+    assert [r[2] for r in found] == [_lcs(r.a, r.b) for r in found]
+
+
+def test_reaching_a_score_agrees_with_the_score(spark):
+    make = random.Random(6)
+    pairs = [("".join(make.choices("ab", k=make.randrange(9))), "".join(make.choices("ab", k=make.randrange(9)))) for _ in range(150)]
+    a, b = F.col("a"), F.col("b")
+    df = spark.createDataFrame(pairs, "a string, b string")
+    for threshold in (0, 67, 80, 100):
+        assert df.where(reaches_score(a, b, threshold) != (similarity_score(a, b) >= threshold)).count() == 0
