@@ -7,6 +7,7 @@ import pytest
 
 from dwcforge.llm import vectors
 from dwcforge.llm.graph import components
+from dwcforge.llm.shards import compare_in_shards
 
 
 def cosine(x, y):
@@ -49,6 +50,23 @@ def test_near_duplicate_vectors_equal_all_pairs(spark, monkeypatch, limit):
     assert vectors.near_duplicate_vectors(df.filter("false")).count() == 0
 
 
+def test_a_vector_is_sent_once_to_be_compared(spark, monkeypatch):
+    sent = []
+
+    def counted(rows, *args, **options):
+        sent.append(rows.count())
+        return compare_in_shards(rows, *args, **options)
+
+    monkeypatch.setattr(vectors, "compare_in_shards", counted)
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(64).tolist(), i % 2) for i in range(60)]
+    rows += [(100 + i, [-0.0, 1.0 + i % 2 / 100, *[0.0] * 62], 0) for i in range(4)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = vectors.near_duplicate_vectors(df).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == linked(rows)
+    assert sent == [62]
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(500, i) for i in range(501, 560)]
