@@ -50,7 +50,7 @@ def _read_table(spark: SparkSession, folder: str, table: ElementTree.Element) ->
     header = range(int(table.get("ignoreHeaderLines") or 0))
     records = Records(spark, [f"{folder.rstrip('/')}/{name}" for name in files], header, quoted=quote == '"')
     text = F.decode("value", java_encoding(table.get("encoding", "UTF-8")))
-    rows = records.read(range(len(files))).select(F.from_csv(text, schema, options).alias("row"))
+    rows = records.read().select(F.from_csv(text, schema, options).alias("row"))
 
     def value(element: ElementTree.Element):
         """The field's value; its default, if it has one, stands for absent and empty ones."""
