@@ -90,3 +90,13 @@ def test_many_files_are_read_by_one_scan(spark, scratch):
     got = [(r.o.entry, r.a, r.b, r.n) for r in df.orderBy("o").collect()]
     own = [(i, f"aé{i}", None if i % 2 else f"bé{i}", f"né{i}") for i in range(12)]
     assert got == [*own, (12, None, "bé", None), (13, "aé0", "bé0", "né0")]
+
+
+@pytest.mark.parametrize("size", [10, 1 << 20])
+def test_first_records_of_each_file_whatever_follows(spark, scratch, split, size):
+    path = os.path.join(scratch, "d.csv")
+    with open(path, "w") as fh:
+        fh.write('n;a\n1;x\n2;"two\n\nlong\nlines of text"\n' + "3;more;than;the header\n" * 20)
+    split(size)
+    df = read_delimited(spark, path, sep=";", n_rows=2, record_col="record")
+    assert sorted(map(tuple, df.collect())) == [("1", "x", 1), ("2", "two\n\nlong\nlines of text", 2)]
