@@ -28,6 +28,21 @@ def test_forward_fill_matches_a_sequential_fill_across_buckets(spark):
     assert [got[i] for i in range(len(values))] == _fill(values)
 
 
+def test_a_long_table_is_filled_by_many_tasks(spark):
+    line = F.col("id")
+    df = spark.range(1_000_000).select(line.alias("line_no"), F.when(line % 1000 == 0, line).alias("v"))
+    # Spark would bring partitions as small as these together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = O.forward_fill(df, "v", "line_no").groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("rows"), F.count_if(F.col("v") == F.col("line_no") - F.col("line_no") % 1000).alias("right")
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(t.right for t in tasks) == 1_000_000
+    assert max(t.rows for t in tasks) < 500_000
+
+
 def test_keep_first_and_first_non_null_survive_repartitioning(spark):
     rng = random.Random(11)
     data = [(rng.choice(["a", "b", None]), rng.choice([None, "x", "y", ""]), i) for i in range(400)]
